@@ -16,7 +16,7 @@ def iso_date_strict(text: Column) -> Column:
     ``2026-2-3``; ``try_to_date`` then rejects impossible days such as
     ``2026-02-30``.
     """
-    return F.when(text.rlike(ISO_DATE_SHAPE), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(ISO_DATE_SHAPE), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def sheet_date(text: Column) -> Column:
@@ -25,8 +25,8 @@ def sheet_date(text: Column) -> Column:
     day = F.regexp_extract(text, MDY_DATE_SHAPE, 2)
     year = F.regexp_extract(text, MDY_DATE_SHAPE, 3)
     iso_from_mdy = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return (F.when(text.rlike(ISO_DATE_SHAPE), F.try_to_date(text, F.lit("yyyy-MM-dd")))
-            .when(text.rlike(MDY_DATE_SHAPE), F.try_to_date(iso_from_mdy, F.lit("yyyy-MM-dd"))))
+    return (F.when(text.rlike(ISO_DATE_SHAPE), F.try_to_date(text, "yyyy-MM-dd"))
+            .when(text.rlike(MDY_DATE_SHAPE), F.try_to_date(iso_from_mdy, "yyyy-MM-dd")))
 
 
 def days_in_month(day: Column) -> Column:
@@ -36,3 +36,8 @@ def days_in_month(day: Column) -> Column:
 def iso_timestamp_text(ts: Column) -> Column:
     """Millisecond ISO-8601 text with a ``Z`` suffix, as the audit payloads hold it."""
     return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+
+
+def ntz_literal(ts) -> Column:
+    """A zone-less timestamp literal (stored times are zone-less UTC)."""
+    return F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")
