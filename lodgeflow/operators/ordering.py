@@ -1,11 +1,12 @@
 """Positions within very large ordered groups, without funnelling a group into one task.
 
 ``row_number().over(partitionBy(g).orderBy(o))`` sends a whole group to one
-task.  When one group may hold a large share of all rows, ``position_in_group``
-splits the order column into fixed-width ranges: rows are numbered within each
-(group, range) -- many small tasks -- and each range is offset by the row
-counts of the group's earlier ranges, which come from a per-(group, range)
-count that is tiny next to the data.
+task.  When one group may hold a large share of all rows -- or when the
+"group" is the whole table, as for fresh identity values -- ``position_in_group``
+splits the leading order column into fixed-width ranges: rows are numbered
+within each (group, range), many small tasks, and each range is offset by the
+row counts of the group's earlier ranges.  Those counts are one row per
+(group, range), tiny next to the data.
 """
 
 from __future__ import annotations
@@ -14,16 +15,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def position_in_group(df: DataFrame, group_cols: list[str], order_col: str, out_col: str,
-                      range_width: int = 1 << 16) -> DataFrame:
-    """Add ``out_col``: the 1-based position of each row in its group by ``order_col``.
+def position_in_group(df: DataFrame, group_cols: list[str], order_cols: list[str] | str,
+                      out_col: str, range_width: int = 1 << 16) -> DataFrame:
+    """Add ``out_col``: the 1-based position of each row in its group.
 
-    ``order_col`` must be an integral column, unique within a group.
+    Rows are ordered by ``order_cols``; the first must be integral and sets the
+    ranges, so ``range_width`` should make the number of ranges per group small.
     """
-    bucket = F.floor(F.col(order_col) / F.lit(range_width)).alias("_range")
-    with_range = df.withColumn("_range", bucket)
+    order = [order_cols] if isinstance(order_cols, str) else list(order_cols)
+    with_range = df.withColumn("_range", F.floor(F.col(order[0]) / F.lit(range_width)))
     local = with_range.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(*group_cols, "_range").orderBy(order_col)))
+        "_local", F.row_number().over(Window.partitionBy(*group_cols, "_range").orderBy(*order)))
     counts = with_range.groupBy(*group_cols, "_range").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",
@@ -32,4 +34,3 @@ def position_in_group(df: DataFrame, group_cols: list[str], order_col: str, out_
     return (local.join(offsets.select(*group_cols, "_range", "_offset"), group_cols + ["_range"])
             .withColumn(out_col, (F.col("_offset") + F.col("_local")).cast("bigint"))
             .drop("_range", "_local", "_offset"))
-

@@ -104,8 +104,10 @@ def judge_rate_rows(rate_rows: DataFrame, actors: DataFrame, units: DataFrame) -
     rows = rows.withColumn("rate_date", iso_date_strict(F.col("date_raw")))
     known = units.select(F.col("unit_id").alias("_known_unit")).distinct()
     rows = rows.join(known, F.col("unit_id") == F.col("_known_unit"), "left")
+    # a rate too large for decimal(10,2) once rounded cannot be stored either
+    too_large = F.round(F.col("rate").try_cast("decimal(38,10)"), 2).try_cast("decimal(10,2)").isNull()
     invalid = (F.col("unit_id").isNull() | (F.col("unit_id") == 0) | F.col("rate_date").isNull()
-               | F.col("rate").isNull() | F.isnan("rate") | (F.col("rate") < 0))
+               | F.col("rate").isNull() | F.isnan("rate") | (F.col("rate") < 0) | too_large)
     verdict = (F.when(F.col("actor").isNull(), F.lit("unauthenticated"))
                .when(~F.col("is_admin"), F.lit("forbidden"))
                .when(invalid, F.lit("invalid"))
@@ -121,7 +123,7 @@ def rate_row_verdicts(rate_rows: DataFrame, actors: DataFrame, units: DataFrame)
     return judge_rate_rows(rate_rows, actors, units).select("seq", "batch_id", "row_num", "verdict")
 
 
-_ADMIN_CTE = """
+ADMIN_ROLES_CTE = """
 roles AS (
     SELECT email,
            coalesce(list_contains(
@@ -131,10 +133,10 @@ roles AS (
 )
 """
 
-ACTOR_ROLES_SQL = f"WITH {_ADMIN_CTE} SELECT email, is_admin FROM roles"
+ACTOR_ROLES_SQL = f"WITH {ADMIN_ROLES_CTE} SELECT email, is_admin FROM roles"
 
 BOOKING_REQUEST_VERDICTS_SQL = f"""
-WITH {_ADMIN_CTE},
+WITH {ADMIN_ROLES_CTE},
 r AS (
     SELECT seq, method, actor, booking_id, unit_id, check_in, check_out,
            nullif(regexp_replace(first_name, '^\\s+|\\s+$', '', 'g'), '') AS first_name
@@ -155,7 +157,7 @@ FROM r LEFT JOIN roles ON roles.email = r.actor
 """
 
 RANGE_REQUEST_VERDICTS_SQL = f"""
-WITH {_ADMIN_CTE},
+WITH {ADMIN_ROLES_CTE},
 r AS (
     SELECT q.*, coalesce(roles.is_admin, false) AS is_admin,
            EXISTS (SELECT 1 FROM (SELECT unnest(q.unit_ids) AS uid) l
@@ -182,7 +184,7 @@ FROM v
 """
 
 RATE_ROW_VERDICTS_SQL = f"""
-WITH {_ADMIN_CTE},
+WITH {ADMIN_ROLES_CTE},
 r AS (SELECT DISTINCT * FROM rate_rows),
 v AS (
     SELECT r.*, coalesce(roles.is_admin, false) AS is_admin,
@@ -194,6 +196,7 @@ SELECT seq, batch_id, row_number() OVER (PARTITION BY batch_id ORDER BY seq) + 1
        CASE WHEN actor IS NULL THEN 'unauthenticated'
             WHEN NOT is_admin THEN 'forbidden'
             WHEN unit_id IS NULL OR unit_id = 0 OR d IS NULL OR rate IS NULL OR isnan(rate) OR rate < 0
+                 OR TRY_CAST(round(TRY_CAST(rate AS DECIMAL(38,10)), 2) AS DECIMAL(10,2)) IS NULL
                  THEN 'invalid'
             WHEN unit_id NOT IN (SELECT unit_id FROM rental_units) THEN 'no such unit'
             ELSE 'ok' END AS verdict
