@@ -98,8 +98,13 @@ def range_request_verdicts(requests: DataFrame, actors: DataFrame, units: DataFr
     return judge_range_requests(requests, actors, units).select("seq", "method", "verdict", "cells")
 
 
-def judge_rate_rows(rate_rows: DataFrame, actors: DataFrame, units: DataFrame) -> DataFrame:
-    """Bulk rate rows (once per seq) plus is_admin, rate_date, row_num and verdict."""
+def judge_rate_rows(rate_rows: DataFrame, actors: DataFrame, units: DataFrame,
+                    with_row_num: bool = True) -> DataFrame:
+    """Bulk rate rows (once per seq) plus is_admin, rate_date, row_num and verdict.
+
+    ``row_num`` needs the whole batch; a caller judging part of a batch (a
+    stream's micro-batch) passes ``with_row_num=False``.
+    """
     rows = with_actor_role(rate_rows.dropDuplicates(["seq"]), actors)
     rows = rows.withColumn("rate_date", iso_date_strict(F.col("date_raw")))
     known = units.select(F.col("unit_id").alias("_known_unit")).distinct()
@@ -114,6 +119,8 @@ def judge_rate_rows(rate_rows: DataFrame, actors: DataFrame, units: DataFrame) -
                .when(F.col("_known_unit").isNull(), F.lit("no such unit"))
                .otherwise(F.lit("ok")))
     rows = rows.withColumn("verdict", verdict).drop("_known_unit")
+    if not with_row_num:
+        return rows.withColumn("row_num", F.lit(None).cast("bigint"))
     # row_num counts from 2, as on the uploaded sheet (line 1 is its header)
     rows = position_in_group(rows, ["batch_id"], "seq", "_pos")
     return rows.withColumn("row_num", F.col("_pos") + 1).drop("_pos")

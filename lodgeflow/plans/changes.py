@@ -70,5 +70,5 @@ def apply_booking_requests(spark: SparkSession, base_dir: str, run_dir: str | No
     result = apply_booking_requests_result(spark, base_dir, batch_id)
     if run_dir is None:
         return result.bookings
-    return write_together(spark, run_dir, {"bookings": result.bookings, "audit": result.audit,
+    return write_together(spark, run_dir, {"bookings": result.bookings, "audit": result.audit.drop("seq"),
                                            "rejects": result.rejects})["bookings"]

@@ -31,6 +31,23 @@ def build_session(master: str = "local[*]", app_name: str = "lodgeflow",
     return spark
 
 
+def ensure_checkpoint_root(spark: SparkSession) -> str:
+    """``spark.checkpoint.dir``, or -- on a local master only -- a fresh scratch folder.
+
+    A cluster must name a shared folder; a local session (tests, a laptop) may
+    run without one, and then gets its own folder for this session.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        return root.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+    import tempfile
+    root = tempfile.mkdtemp(prefix="lodgeflow-checkpoints-")
+    spark.conf.set("spark.checkpoint.dir", root)
+    return root
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
