@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgeflow.operators import booking_changes, rate_changes, verdicts
 from lodgeflow.plans.commit import write_together
+from lodgeflow.session import cut_lineage
 from lodgeflow.sources.tables import read_table
 
 BOOKING_BATCH = "booking-requests"
@@ -24,7 +25,7 @@ def _t(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
 def import_rate_rows_result(spark: SparkSession, base_dir: str) -> rate_changes.RateChangeResult:
     rates, rows, units, actors, log = _t(spark, base_dir, "rates", "rate_rows", "rental_units", "actors",
                                          "audit_log")
-    judged = verdicts.judge_rate_rows(rows, actors, units)
+    judged = cut_lineage(verdicts.judge_rate_rows(rows, actors, units))
     return rate_changes.import_rate_rows(rates, judged, audit_log=log)
 
 
@@ -34,7 +35,7 @@ def import_rate_rows(spark: SparkSession, base_dir: str, run_dir: str | None = N
     if run_dir is None:
         return result.rates
     rows, units, actors = _t(spark, base_dir, "rate_rows", "rental_units", "actors")
-    batches = rate_changes.batch_counts(verdicts.judge_rate_rows(rows, actors, units))
+    batches = rate_changes.batch_counts(verdicts.judge_rate_rows(rows, actors, units, with_row_num=False))
     written = write_together(spark, run_dir, {"rates": result.rates, "audit": result.audit,
                                               "rejects": result.rejects, "batches": batches})
     return written["rates"]
@@ -43,7 +44,7 @@ def import_rate_rows(spark: SparkSession, base_dir: str, run_dir: str | None = N
 def apply_rate_ranges_result(spark: SparkSession, base_dir: str) -> rate_changes.RateChangeResult:
     rates, reqs, units, actors, log = _t(spark, base_dir, "rates", "range_requests", "rental_units",
                                          "actors", "audit_log")
-    judged = verdicts.judge_range_requests(reqs, actors, units)
+    judged = cut_lineage(verdicts.judge_range_requests(reqs, actors, units))
     return rate_changes.apply_rate_ranges(rates, judged, audit_log=log)
 
 
@@ -60,7 +61,7 @@ def apply_booking_requests_result(spark: SparkSession, base_dir: str,
                                   batch_id: str = BOOKING_BATCH) -> booking_changes.BookingChangeResult:
     bookings, reqs, units, rates, actors, log = _t(spark, base_dir, "bookings", "booking_requests",
                                                    "rental_units", "rates", "actors", "audit_log")
-    judged = verdicts.judge_booking_requests(reqs, actors, units)
+    judged = cut_lineage(verdicts.judge_booking_requests(reqs, actors, units))
     return booking_changes.apply_booking_requests(bookings, judged, rates, batch_id, audit_log=log)
 
 

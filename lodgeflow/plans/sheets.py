@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgeflow.operators import rate_sheets
 from lodgeflow.plans.commit import write_together
+from lodgeflow.session import cut_lineage
 from lodgeflow.sources.rate_sheets import parse_sheet_lines
 from lodgeflow.sources.tables import read_table
 
@@ -21,7 +20,8 @@ def sheet_import_from_lines(spark: SparkSession, base_dir: str, lines: DataFrame
     rates, uploads, units, actors, log = _t(spark, base_dir, "rates", "sheet_uploads", "rental_units",
                                             "actors", "audit_log")
     headers, rows = parse_sheet_lines(lines)
-    return rate_sheets.run_sheet_import(rates, headers, rows, uploads, units, actors, log)
+    return rate_sheets.run_sheet_import(rates, headers, rows, uploads, units, actors, log,
+                                        materialize=cut_lineage)
 
 
 def import_rate_sheets_result(spark: SparkSession, base_dir: str) -> rate_sheets.SheetImportResult:
@@ -46,5 +46,3 @@ def rate_import_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per uploaded sheet: rows imported, errors, the first ten messages and the rest's count."""
     return import_rate_sheets_result(spark, base_dir).summary
 
-
-DEFAULT_TEMPLATE_RANGE = (dt.date(2025, 1, 1), dt.date(2025, 12, 31))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC wall-clock (all stored times are zone-less
 # UTC), adaptive execution for runtime join choice, partition coalescing and
@@ -58,3 +58,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         raise ValueError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
     return root.rstrip("/")
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` under the checkpoint folder and continue from the stored copy.
+
+    Used where several outputs branch from one intermediate result: each branch
+    then reads the stored rows instead of re-running the plan that made them.
+    The copy survives executor loss, unlike a cached or locally checkpointed one.
+    """
+    spark = df.sparkSession
+    root = ensure_checkpoint_root(spark)
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{root}/lineage")
+    return df.checkpoint(eager=True)
