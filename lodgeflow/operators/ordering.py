@@ -34,3 +34,30 @@ def position_in_group(df: DataFrame, group_cols: list[str], order_cols: list[str
     return (local.join(offsets.select(*group_cols, "_range", "_offset"), group_cols + ["_range"])
             .withColumn(out_col, (F.col("_offset") + F.col("_local")).cast("bigint"))
             .drop("_range", "_local", "_offset"))
+
+
+def running_sums(df: DataFrame, group_cols: list[str], order_col: str, sums: dict[str, str],
+                 range_width: int = 1 << 10, include_current: bool = False) -> DataFrame:
+    """Add, per row, sums of columns over the earlier rows of its group.
+
+    ``sums`` maps output name to input column; rows are ordered by the integral
+    ``order_col`` (ties are not earlier than each other).  As in
+    ``position_in_group``, the order is cut into ranges: sums inside a
+    (group, range) come from a window over that small partition, and the totals
+    of earlier ranges from a tiny per-range aggregate.
+    """
+    with_range = df.withColumn("_range", F.floor(F.col(order_col) / F.lit(range_width)))
+    frame_end = Window.currentRow if include_current else -1
+    local = Window.partitionBy(*group_cols, "_range").orderBy(order_col).rangeBetween(
+        Window.unboundedPreceding, frame_end)
+    for out, col in sums.items():
+        with_range = with_range.withColumn(f"_local_{out}", F.coalesce(F.sum(col).over(local), F.lit(0)))
+    per_range = with_range.groupBy(*group_cols, "_range").agg(
+        *[F.sum(col).alias(f"_range_{out}") for out, col in sums.items()])
+    earlier = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_range.select(*group_cols, "_range", *[
+        F.coalesce(F.sum(f"_range_{out}").over(earlier), F.lit(0)).alias(f"_offset_{out}") for out in sums])
+    joined = with_range.join(offsets, group_cols + ["_range"], "left")
+    for out in sums:
+        joined = joined.withColumn(out, F.col(f"_offset_{out}") + F.col(f"_local_{out}"))
+    return joined.drop("_range", *[f"_local_{o}" for o in sums], *[f"_offset_{o}" for o in sums])

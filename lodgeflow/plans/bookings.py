@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgeflow.operators import listings, pricing, stay_analytics
+from lodgeflow.operators import forecasting, listings, pricing, stay_analytics
 from lodgeflow.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.date(2025, 6, 15)
@@ -109,3 +109,15 @@ def peak_nights_top10(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stay_chains(spark: SparkSession, base_dir: str) -> DataFrame:
     return stay_analytics.stay_chains(*_t(spark, base_dir, "bookings", "rental_units"))
+
+
+def cancellation_risk_scores(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Risk that each upcoming live stay is cancelled, learnt from stays that already arrived."""
+    return forecasting.cancellation_risk_scores(*_t(spark, base_dir, "bookings", "rental_units"), as_of=as_of)
+
+
+def occupancy_forecast(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF, horizon: int = 6,
+                       history: int = 12) -> DataFrame:
+    """Booked nights per unit for the months after as_of: on the books plus typical pickup."""
+    return forecasting.occupancy_forecast(*_t(spark, base_dir, "bookings", "rental_units"), as_of=as_of,
+                                          horizon=horizon, history=history)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgeflow.operators import booking_changes, rate_changes, verdicts
+from lodgeflow.operators import booking_changes, rate_changes, replay, verdicts
 from lodgeflow.plans.commit import write_together
 from lodgeflow.session import cut_lineage
 from lodgeflow.sources.tables import read_table
@@ -73,3 +73,29 @@ def apply_booking_requests(spark: SparkSession, base_dir: str, run_dir: str | No
         return result.bookings
     return write_together(spark, run_dir, {"bookings": result.bookings, "audit": result.audit.drop("seq"),
                                            "rejects": result.rejects})["bookings"]
+
+
+def interleaved_change_replay_result(spark: SparkSession, base_dir: str,
+                                     batch_id: str = BOOKING_BATCH) -> replay.ReplayResult:
+    bookings, rates, units, actors, log = _t(spark, base_dir, "bookings", "rates", "rental_units", "actors",
+                                             "audit_log")
+    ranges, rows, reqs = _t(spark, base_dir, "range_requests", "rate_rows", "booking_requests")
+    judged_bookings = cut_lineage(verdicts.judge_booking_requests(reqs, actors, units))
+    judged_ranges = cut_lineage(verdicts.judge_range_requests(ranges, actors, units))
+    judged_rows = cut_lineage(verdicts.judge_rate_rows(rows, actors, units))
+    return replay.interleaved_change_replay(bookings, rates, judged_bookings, judged_ranges, judged_rows, batch_id, audit_log=log)
+
+
+def interleaved_change_replay(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Rate ranges, bulk rate rows and booking requests replayed in time order; returns the bookings.
+
+    Each booking is priced by the rates standing at its moment.  With
+    ``run_dir`` both new tables, both audit trails and the rejects are written together.
+    """
+    result = interleaved_change_replay_result(spark, base_dir)
+    if run_dir is None:
+        return result.bookings
+    written = write_together(spark, run_dir, {
+        "bookings": result.bookings, "rates": result.rates, "booking_audit": result.booking_audit.drop("seq"),
+        "rate_audit": result.rate_audit, "rejects": result.rejects})
+    return written["bookings"]
