@@ -68,3 +68,12 @@ SELECT m.unit_id, u.unit_label, m.year, m.month,
        CAST(m.cents AS DECIMAL(20,0)) / 100 AS revenue
 FROM unit_month_cents m JOIN rental_units u USING (unit_id)
 """
+
+OCCUPANCY_BY_UNIT_MONTH_SQL = f"""
+SELECT property_id, unit_id, year, month, nights_booked, days_in_month, occupancy_pct
+FROM ({UNIT_MONTH_REPORT_TABLE_SQL})
+"""
+
+REVENUE_BY_UNIT_MONTH_SQL = f"""
+SELECT property_id, unit_id, year, month, revenue FROM ({UNIT_MONTH_REPORT_TABLE_SQL})
+"""

@@ -209,3 +209,35 @@ SELECT seq, batch_id, row_number() OVER (PARTITION BY batch_id ORDER BY seq) + 1
             ELSE 'ok' END AS verdict
 FROM v
 """
+
+
+def changes_authorize(booking_requests: DataFrame, range_requests: DataFrame, rate_rows: DataFrame,
+                      actors: DataFrame) -> DataFrame:
+    """Who may make each change: source, seq, actor, is_admin and verdict.
+
+    No actor: 'unauthenticated'.  Rate changes (ranges and bulk rows) need an
+    admin, else 'forbidden'.  Any signed-in actor may change bookings.
+    """
+    def tagged(df: DataFrame, source: str, needs_admin: bool) -> DataFrame:
+        judged = with_actor_role(df.select("seq", "actor"), actors)
+        verdict = F.when(F.col("actor").isNull(), F.lit("unauthenticated"))
+        if needs_admin:
+            verdict = verdict.when(~F.col("is_admin"), F.lit("forbidden"))
+        return judged.select(F.lit(source).alias("source"), "seq", "actor", "is_admin",
+                             verdict.otherwise(F.lit("ok")).alias("verdict"))
+    return (tagged(booking_requests, "booking_requests", False)
+            .unionByName(tagged(range_requests, "range_requests", True))
+            .unionByName(tagged(rate_rows.dropDuplicates(["seq"]), "rate_rows", True)))
+
+
+CHANGES_AUTHORIZE_SQL = f"""
+WITH {ADMIN_ROLES_CTE},
+c AS (SELECT 'booking_requests' AS source, seq, actor FROM booking_requests
+      UNION ALL SELECT 'range_requests', seq, actor FROM range_requests
+      UNION ALL SELECT DISTINCT 'rate_rows', seq, actor FROM rate_rows)
+SELECT c.source, c.seq, c.actor, coalesce(roles.is_admin, false) AS is_admin,
+       CASE WHEN c.actor IS NULL THEN 'unauthenticated'
+            WHEN c.source <> 'booking_requests' AND NOT coalesce(roles.is_admin, false) THEN 'forbidden'
+            ELSE 'ok' END AS verdict
+FROM c LEFT JOIN roles ON roles.email = c.actor
+"""

@@ -99,3 +99,21 @@ def interleaved_change_replay(spark: SparkSession, base_dir: str, run_dir: str |
         "bookings": result.bookings, "rates": result.rates, "booking_audit": result.booking_audit.drop("seq"),
         "rate_audit": result.rate_audit, "rejects": result.rejects})
     return written["bookings"]
+
+
+def stay_final_price(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The price every accepted booking create or edit would be stored with."""
+    reqs, units, rates, actors = _t(spark, base_dir, "booking_requests", "rental_units", "rates", "actors")
+    return booking_changes.stay_final_price(verdicts.judge_booking_requests(reqs, actors, units), rates)
+
+
+def changes_authorize(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether the actor of every change request may make it."""
+    return verdicts.changes_authorize(*_t(spark, base_dir, "booking_requests", "range_requests", "rate_rows",
+                                          "actors"))
+
+
+def audit_append(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The audit log with the bulk rate import's audit rows appended."""
+    log = read_table(spark, base_dir, "audit_log")
+    return log.unionByName(import_rate_rows_result(spark, base_dir).audit)

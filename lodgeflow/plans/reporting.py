@@ -72,3 +72,15 @@ def occupancy_by_property_month(spark: SparkSession, base_dir: str) -> DataFrame
 
 def revenue_by_property_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.revenue_by_property_month(*_bu(spark, base_dir))
+
+
+def occupancy_by_unit_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Booked nights, days in the month and unrounded occupancy % per unit and month."""
+    t = reports.unit_month_report_table(*_bu(spark, base_dir))
+    return t.select("property_id", "unit_id", "year", "month", "nights_booked", "days_in_month", "occupancy_pct")
+
+
+def revenue_by_unit_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact prorated revenue per unit and month (a stay across a month end feeds both)."""
+    t = reports.unit_month_report_table(*_bu(spark, base_dir))
+    return t.select("property_id", "unit_id", "year", "month", "revenue")
