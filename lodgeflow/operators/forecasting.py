@@ -71,7 +71,7 @@ def risk_features(bookings: DataFrame, units: DataFrame, as_of: dt.date) -> Data
                 .withColumn("_k", F.col("known").cast("int"))
                 .withColumn("_kl", F.when(F.col("known"), F.col("label")).otherwise(F.lit(0.0))))
     with_guest = running_sums(counted.filter(F.col("guest").isNotNull()), ["guest"], "_day",
-                              {"_n": "_k", "_hits": "_kl"})
+                              {"_n": "_k", "_hits": "_kl"}, by_value=True)
     no_guest = counted.filter(F.col("guest").isNull()).withColumn("_n", F.lit(0).cast("bigint")) \
                       .withColumn("_hits", F.lit(0.0))
     with_guest = with_guest.unionByName(no_guest).drop("_day", "_k", "_kl")

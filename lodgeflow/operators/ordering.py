@@ -36,20 +36,29 @@ def position_in_group(df: DataFrame, group_cols: list[str], order_cols: list[str
             .drop("_range", "_local", "_offset"))
 
 
-def running_sums(df: DataFrame, group_cols: list[str], order_col: str, sums: dict[str, str],
-                 range_width: int = 1 << 10, include_current: bool = False) -> DataFrame:
+def running_sums(df: DataFrame, group_cols: list[str], order_cols: list[str] | str, sums: dict[str, str],
+                 range_width: int = 1 << 10, include_current: bool = False,
+                 by_value: bool = False) -> DataFrame:
     """Add, per row, sums of columns over the earlier rows of its group.
 
-    ``sums`` maps output name to input column; rows are ordered by the integral
-    ``order_col`` (ties are not earlier than each other).  As in
+    ``sums`` maps output name to input column.  Rows are ordered by
+    ``order_cols``; the first must be integral.  Without ``include_current``
+    only strictly earlier rows count; rows equal in every order column are
+    ordered arbitrarily among themselves, so give a total order -- or pass
+    ``by_value`` to count only rows with a smaller first order value.  As in
     ``position_in_group``, the order is cut into ranges: sums inside a
-    (group, range) come from a window over that small partition, and the totals
-    of earlier ranges from a tiny per-range aggregate.
+    (group, range) come from a window over that small partition, the totals of
+    earlier ranges from a tiny per-range aggregate.
     """
-    with_range = df.withColumn("_range", F.floor(F.col(order_col) / F.lit(range_width)))
+    order = [order_cols] if isinstance(order_cols, str) else list(order_cols)
+    with_range = df.withColumn("_range", F.floor(F.col(order[0]) / F.lit(range_width)))
     frame_end = Window.currentRow if include_current else -1
-    local = Window.partitionBy(*group_cols, "_range").orderBy(order_col).rangeBetween(
-        Window.unboundedPreceding, frame_end)
+    if by_value:
+        local = Window.partitionBy(*group_cols, "_range").orderBy(order[0]).rangeBetween(
+            Window.unboundedPreceding, frame_end)
+    else:
+        local = Window.partitionBy(*group_cols, "_range").orderBy(*order).rowsBetween(
+            Window.unboundedPreceding, frame_end)
     for out, col in sums.items():
         with_range = with_range.withColumn(f"_local_{out}", F.coalesce(F.sum(col).over(local), F.lit(0)))
     per_range = with_range.groupBy(*group_cols, "_range").agg(
@@ -61,3 +70,25 @@ def running_sums(df: DataFrame, group_cols: list[str], order_col: str, sums: dic
     for out in sums:
         joined = joined.withColumn(out, F.col(f"_offset_{out}") + F.col(f"_local_{out}"))
     return joined.drop("_range", *[f"_local_{o}" for o in sums], *[f"_offset_{o}" for o in sums])
+
+
+def previous_in_group(df: DataFrame, group_cols: list[str], order_cols: list[str] | str, value_col: str,
+                      out_col: str, range_width: int = 1 << 16) -> DataFrame:
+    """Add ``out_col``: ``value_col`` of the previous row of the group (NULL for the first).
+
+    The ``lag`` runs within (group, range) partitions; the first row of a
+    range takes the last value of the nearest earlier non-empty range, found
+    from a per-(group, range) ``max_by`` aggregate and a window over ranges.
+    """
+    order = [order_cols] if isinstance(order_cols, str) else list(order_cols)
+    key = F.struct(*[F.col(c) for c in order])
+    with_range = df.withColumn("_range", F.floor(F.col(order[0]) / F.lit(range_width)))
+    local_w = Window.partitionBy(*group_cols, "_range").orderBy(*order)
+    local = (with_range.withColumn("_prev_local", F.lag(value_col).over(local_w))
+             .withColumn("_first_local", F.row_number().over(local_w) == 1))
+    tails = (with_range.groupBy(*group_cols, "_range").agg(F.max_by(F.col(value_col), key).alias("_tail"))
+             .withColumn("_prev_tail", F.lag("_tail").over(Window.partitionBy(*group_cols).orderBy("_range")))
+             .drop("_tail"))
+    return (local.join(tails, group_cols + ["_range"], "left")
+            .withColumn(out_col, F.when(F.col("_first_local"), F.col("_prev_tail")).otherwise(F.col("_prev_local")))
+            .drop("_range", "_prev_local", "_first_local", "_prev_tail"))

@@ -91,7 +91,8 @@ def interleaved_change_replay(bookings: DataFrame, rates: DataFrame, judged_book
     priced = price_at_request_time(judged_bookings, ops, rates)
     booked = booking_changes.apply_booking_requests(bookings, judged_bookings, None, batch_id,
                                                     audit_log=audit_log, priced=priced)
-    new_rates, rate_audit = rate_changes.apply_cell_ops(rates, ops, audit_base=rate_changes.max_audit_id(audit_log))
+    new_rates, rate_audit = rate_changes.apply_cell_ops(rates, ops, audit_base=rate_changes.max_audit_id(audit_log),
+                                                        range_width=1 << 36)
     rejects = (booked.rejects.withColumn("source", F.lit("booking_requests"))
                .select("source", "seq", "reason")
                .unionByName(judged_ranges.filter(F.col("verdict") != "ok")
