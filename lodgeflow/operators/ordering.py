@@ -73,22 +73,36 @@ def running_sums(df: DataFrame, group_cols: list[str], order_cols: list[str] | s
 
 
 def previous_in_group(df: DataFrame, group_cols: list[str], order_cols: list[str] | str, value_col: str,
-                      out_col: str, range_width: int = 1 << 16) -> DataFrame:
+                      out_col: str, range_width: int = 1 << 16, ignore_nulls: bool = False) -> DataFrame:
     """Add ``out_col``: ``value_col`` of the previous row of the group (NULL for the first).
 
-    The ``lag`` runs within (group, range) partitions; the first row of a
-    range takes the last value of the nearest earlier non-empty range, found
-    from a per-(group, range) ``max_by`` aggregate and a window over ranges.
+    With ``ignore_nulls`` it is the value of the nearest earlier row whose
+    value is not NULL, an as-of lookup.  The lookup runs within (group, range)
+    partitions; a row with nothing earlier in its range takes the last value
+    of the nearest earlier range, found from a per-(group, range) ``max_by``
+    aggregate and a window over ranges.
     """
     order = [order_cols] if isinstance(order_cols, str) else list(order_cols)
     key = F.struct(*[F.col(c) for c in order])
     with_range = df.withColumn("_range", F.floor(F.col(order[0]) / F.lit(range_width)))
     local_w = Window.partitionBy(*group_cols, "_range").orderBy(*order)
-    local = (with_range.withColumn("_prev_local", F.lag(value_col).over(local_w))
-             .withColumn("_first_local", F.row_number().over(local_w) == 1))
-    tails = (with_range.groupBy(*group_cols, "_range").agg(F.max_by(F.col(value_col), key).alias("_tail"))
-             .withColumn("_prev_tail", F.lag("_tail").over(Window.partitionBy(*group_cols).orderBy("_range")))
-             .drop("_tail"))
-    return (local.join(tails, group_cols + ["_range"], "left")
+    ranges_w = Window.partitionBy(*group_cols).orderBy("_range")
+    if ignore_nulls:
+        local = (with_range
+                 .withColumn("_prev_local", F.last(value_col, ignorenulls=True)
+                             .over(local_w.rowsBetween(Window.unboundedPreceding, -1)))
+                 .withColumn("_first_local", F.col("_prev_local").isNull()))
+        marks = (with_range.filter(F.col(value_col).isNotNull()).groupBy(*group_cols, "_range")
+                 .agg(F.max_by(F.col(value_col), key).alias("_mark")))
+        # every range of the group, so one without values still finds earlier ones
+        frame = with_range.select(*group_cols, "_range").distinct().join(marks, group_cols + ["_range"], "left")
+        carried = frame.withColumn("_prev_tail", F.last("_mark", ignorenulls=True)
+                                   .over(ranges_w.rowsBetween(Window.unboundedPreceding, -1)))
+    else:
+        local = (with_range.withColumn("_prev_local", F.lag(value_col).over(local_w))
+                 .withColumn("_first_local", F.row_number().over(local_w) == 1))
+        marks = with_range.groupBy(*group_cols, "_range").agg(F.max_by(F.col(value_col), key).alias("_mark"))
+        carried = marks.withColumn("_prev_tail", F.lag("_mark").over(ranges_w))
+    return (local.join(carried.select(*group_cols, "_range", "_prev_tail"), group_cols + ["_range"], "left")
             .withColumn(out_col, F.when(F.col("_first_local"), F.col("_prev_tail")).otherwise(F.col("_prev_local")))
             .drop("_range", "_prev_local", "_first_local", "_prev_tail"))

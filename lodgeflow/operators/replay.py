@@ -7,17 +7,19 @@ rates standing at its moment: for every night of the stay, the last accepted
 rate change on that (unit, night) before the request, or the stored rates if
 none.  That lookup is an as-of join done as one window per (unit, night) over
 the union of rate changes and the nights being priced, so it scales with the
-number of cells touched, never with pairs of changes and requests.
+number of cells touched, never with pairs of changes and requests; a much
+changed cell is split by time ranges (``previous_in_group``).
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgeflow.operators import booking_changes, rate_changes
+from lodgeflow.operators.ordering import previous_in_group
 from lodgeflow.operators.pricing import rate_days
 
 RANGES, ROWS, BOOKINGS = 0, 1, 2
@@ -66,9 +68,10 @@ def price_at_request_time(judged_bookings: DataFrame, ops: DataFrame, rates: Dat
                                   F.col("ord2.seq").alias("s")).alias("at"),
                          F.lit(None).cast("bigint").alias("seq"),
                          F.struct(F.col("op"), F.col("nightly_rate").alias("rate")).alias("change"))
-    w = Window.partitionBy("unit_id", "night_date").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    standing = (lookups.unionByName(changes)
-                .withColumn("last_change", F.last("change", ignorenulls=True).over(w))
+    merged = lookups.unionByName(changes).select("*", F.col("at.t").alias("_t"), F.col("at.rank").alias("_rank"),
+                                                  F.col("at.s").alias("_s"))
+    standing = (previous_in_group(merged, ["unit_id", "night_date"], ["_t", "_rank", "_s"], "change", "last_change",
+                                  range_width=1 << 36, ignore_nulls=True)
                 .filter(F.col("seq").isNotNull()))
     stored = rate_days(rates).select("unit_id", "night_date", "day_total")
     night_price = (F.when(F.col("last_change").isNull(), F.col("day_total"))

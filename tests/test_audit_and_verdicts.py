@@ -55,3 +55,18 @@ def test_position_in_group_splits_ranges(spark):
         seqs = sorted(r.seq for r in got if r.g == g)
         want.update({(g, s): i + 1 for i, s in enumerate(seqs)})
     assert {(r.g, r.seq): r.pos for r in got} == want
+
+
+def test_previous_in_group_matches_lag(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from lodgeflow.operators.ordering import previous_in_group
+    df = spark.range(400).select((F.col("id") % 3).alias("g"), (F.col("id") * 7 % 400).alias("o"),
+                                 F.when(F.col("id") % 5 == 0, F.lit(None)).otherwise(F.col("id")).alias("v"))
+    w = Window.partitionBy("g").orderBy("o")
+    want = df.withColumn("p", F.lag("v").over(w)).withColumn(
+        "q", F.last("v", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)))
+    got = previous_in_group(df, ["g"], ["o"], "v", "p", range_width=16)
+    got = previous_in_group(got, ["g"], ["o"], "v", "q", range_width=16, ignore_nulls=True)
+    assert sorted(got.select("g", "o", "p", "q").collect()) == sorted(want.select("g", "o", "p", "q").collect())
