@@ -126,10 +126,11 @@ def occupancy_forecast(bookings: DataFrame, units: DataFrame, as_of: dt.date, ho
     leads = {h: (start - as_of).days for h, start in targets}
     pasts = [_month_start(as_of, -k) for k in range(1, history + 1)]
 
-    stays = live_stays(bookings.join(units.select("unit_id"), "unit_id", "left_semi"),
-                       ["unit_id", "check_in", "check_out", "total_price", "created_at"])
     lo, hi = pasts[-1], targets[-1][1]
-    stays = stays.filter((F.col("check_out") > F.lit(lo)) & (F.col("check_in") < F.lit(_month_start(hi, 1))))
+    # the window filter sits below the dedupe (copies are identical) so it reaches the scan
+    in_window = bookings.filter((F.col("check_out") > F.lit(lo)) & (F.col("check_in") < F.lit(_month_start(hi, 1))))
+    stays = live_stays(in_window.join(units.select("unit_id"), "unit_id", "left_semi"),
+                       ["unit_id", "check_in", "check_out", "total_price", "created_at"])
     pieces = (stay_months(stays).withColumn("created", F.to_date("created_at"))
               .select("unit_id", "month_start", "nights_in_month", "created"))
 

@@ -9,6 +9,8 @@ bounded by units x months rather than by bookings or nights.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +20,14 @@ from lodgeflow.operators.stays import live_stays, stay_months
 STAY_COLUMNS = ["unit_id", "check_in", "check_out", "total_price"]
 
 
-def _stays_for(bookings: DataFrame, units: DataFrame, property_id: int | None) -> DataFrame:
+def _stays_for(bookings: DataFrame, units: DataFrame, property_id: int | None,
+               years: tuple[int, int] | None = None) -> DataFrame:
     live = bookings.filter(~F.col("is_deleted") & (F.col("check_out") > F.col("check_in")))
+    if years is not None:
+        # stored copies are identical, so the window filter can sit below the
+        # dedupe, where it reaches the Parquet scan
+        first, end = dt.date(years[0], 1, 1), dt.date(years[1] + 1, 1, 1)
+        live = live.filter((F.col("check_out") > F.lit(first)) & (F.col("check_in") < F.lit(end)))
     if property_id is not None:
         own_units = units.filter(F.col("property_id") == property_id).select("unit_id")
         live = live.join(own_units, "unit_id", "left_semi")
@@ -33,7 +41,7 @@ def unit_month_totals(bookings: DataFrame, units: DataFrame, property_id: int |
     Output: property_id, unit_id, unit_label, year, month, nights_booked,
     days_in_month, revenue_exact (decimal).  Units missing from ``units`` drop out.
     """
-    stays = _stays_for(bookings, units, property_id)
+    stays = _stays_for(bookings, units, property_id, years)
     pieces = stay_months(stays, years)
     totals = (pieces.groupBy("unit_id", "year", "month", "month_start")
               .agg(F.sum("nights_in_month").alias("nights_booked"),

@@ -12,6 +12,8 @@ booking once.  Two expansions are offered:
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,8 +76,8 @@ def stay_months(stays: DataFrame, years: tuple[int, int] | None = None) -> DataF
     filtered before the expansion so the filter reaches the scan.
     """
     if years is not None:
-        first = F.make_date(F.lit(years[0]), F.lit(1), F.lit(1))
-        end = F.make_date(F.lit(years[1] + 1), F.lit(1), F.lit(1))
+        first = F.lit(dt.date(years[0], 1, 1))
+        end = F.lit(dt.date(years[1] + 1, 1, 1))
         stays = stays.filter((F.col("check_out") > first) & (F.col("check_in") < end))
     month_start = F.explode(F.sequence(F.trunc("check_in", "month"),
                                        F.trunc(F.date_sub(F.col("check_out"), 1), "month"),
