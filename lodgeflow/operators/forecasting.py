@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -84,12 +85,20 @@ def risk_features(bookings: DataFrame, units: DataFrame, as_of: dt.date) -> Data
 
 
 def fit_risk_model(training: DataFrame, max_iter: int = 50, reg: float = 0.01):
-    """A fitted Spark ML pipeline (assembler, scaler, logistic regression)."""
+    """A fitted Spark ML pipeline (assembler, scaler, logistic regression).
+
+    The optimiser passes over the training rows once per iteration, so they
+    are cached (memory, spilling to disk) for the fit and released after it.
+    """
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=RISK_FEATURES, outputCol="raw_features", handleInvalid="keep"),
         StandardScaler(inputCol="raw_features", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg)])
-    return pipeline.fit(training)
+    cached = training.select("label", *RISK_FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return pipeline.fit(cached)
+    finally:
+        cached.unpersist()
 
 
 def score(model, rows: DataFrame) -> DataFrame:

@@ -57,20 +57,21 @@ def apply_rate_ranges(spark: SparkSession, base_dir: str, run_dir: str | None =
                                            "rejects": result.rejects})["rates"]
 
 
-def apply_booking_requests_result(spark: SparkSession, base_dir: str,
-                                  batch_id: str = BOOKING_BATCH) -> booking_changes.BookingChangeResult:
+def apply_booking_requests_result(spark: SparkSession, base_dir: str, batch_id: str = BOOKING_BATCH,
+                                  materialize=None) -> booking_changes.BookingChangeResult:
     bookings, reqs, units, rates, actors, log = _t(spark, base_dir, "bookings", "booking_requests",
                                                    "rental_units", "rates", "actors", "audit_log")
     judged = cut_lineage(verdicts.judge_booking_requests(reqs, actors, units))
-    return booking_changes.apply_booking_requests(bookings, judged, rates, batch_id, audit_log=log)
+    return booking_changes.apply_booking_requests(bookings, judged, rates, batch_id, audit_log=log,
+                                                  materialize=materialize)
 
 
 def apply_booking_requests(spark: SparkSession, base_dir: str, run_dir: str | None = None,
                            batch_id: str = BOOKING_BATCH) -> DataFrame:
     """Booking requests applied in seq order; returns the bookings table after them."""
-    result = apply_booking_requests_result(spark, base_dir, batch_id)
     if run_dir is None:
-        return result.bookings
+        return apply_booking_requests_result(spark, base_dir, batch_id).bookings
+    result = apply_booking_requests_result(spark, base_dir, batch_id, materialize=cut_lineage)
     return write_together(spark, run_dir, {"bookings": result.bookings, "audit": result.audit.drop("seq"),
                                            "rejects": result.rejects})["bookings"]
 
