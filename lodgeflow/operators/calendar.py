@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lodgeflow.operators.pricing import rate_days
 from lodgeflow.operators.stays import live_bookings
+from lodgeflow.sources.tables import prune_bookings, prune_rates
 
 
 def month_window(as_of: dt.date, months: int) -> tuple[dt.date, dt.date]:
@@ -30,7 +31,7 @@ def month_window(as_of: dt.date, months: int) -> tuple[dt.date, dt.date]:
 
 
 def _shown_rates(rates: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    in_range = rates.filter(F.col("rate_date").between(F.lit(start), F.lit(end)))
+    in_range = prune_rates(rates, start, end).filter(F.col("rate_date").between(F.lit(start), F.lit(end)))
     return rate_days(in_range).select("unit_id", F.col("night_date").alias("day"), "day_rate")
 
 
@@ -43,7 +44,7 @@ def availability_calendar(units: DataFrame, bookings: DataFrame, rates: DataFram
         active = active.filter(F.col("property_id") == property_id)
     grid = active.select("unit_id", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day"))
 
-    live = bookings.filter(~F.col("is_deleted") & (F.col("check_out") > F.col("check_in"))
+    live = prune_bookings(bookings, end).filter(~F.col("is_deleted") & (F.col("check_out") > F.col("check_in"))
                            & (F.col("check_out") > F.lit(start)) & (F.col("check_in") <= F.lit(end)))
     live = live_bookings(live, ["unit_id", "check_in", "check_out", "first_name", "total_price"])
     covered = live.select(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgeflow.operators.stays import live_bookings
+from lodgeflow.sources.tables import prune_bookings, prune_rates
 
 BOOKING_FIELDS = ["booking_id", "unit_id", "check_in", "check_out", "total_price", "first_name",
                   "last_name", "email", "phone", "birth_month", "birth_year", "created_by",
@@ -27,7 +28,7 @@ def _units_of(units: DataFrame, property_id: int | None) -> DataFrame:
 def bookings_in_window(bookings: DataFrame, units: DataFrame, property_id: int | None = None,
                        start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """Live bookings overlapping ``[start, end)``; a stay touching an end is out."""
-    b = bookings.filter(~F.col("is_deleted"))
+    b = prune_bookings(bookings, end).filter(~F.col("is_deleted"))
     if start is not None:
         b = b.filter(F.col("check_out") > F.lit(start))
     if end is not None:
@@ -40,7 +41,7 @@ def rates_in_window(rates: DataFrame, units: DataFrame, unit_id: int | None = No
                     property_id: int | None = None, start: dt.date | None = None,
                     end: dt.date | None = None) -> DataFrame:
     """Stored rate rows on the closed range ``[start, end]``, by date."""
-    r = rates
+    r = prune_rates(rates, start, end)
     if unit_id is not None:
         r = r.filter(F.col("unit_id") == unit_id)
     if start is not None:

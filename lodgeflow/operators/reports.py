@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lodgeflow.functions.dates import days_in_month
 from lodgeflow.operators.stays import live_stays, stay_months
+from lodgeflow.sources.tables import prune_bookings
 
 STAY_COLUMNS = ["unit_id", "check_in", "check_out", "total_price"]
 
@@ -27,6 +28,7 @@ def _stays_for(bookings: DataFrame, units: DataFrame, property_id: int | None,
         # stored copies are identical, so the window filter can sit below the
         # dedupe, where it reaches the Parquet scan
         first, end = dt.date(years[0], 1, 1), dt.date(years[1] + 1, 1, 1)
+        live = prune_bookings(live, dt.date(years[1], 12, 31))
         live = live.filter((F.col("check_out") > F.lit(first)) & (F.col("check_in") < F.lit(end)))
     if property_id is not None:
         own_units = units.filter(F.col("property_id") == property_id).select("unit_id")

@@ -16,6 +16,25 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Starting points for a large cluster (tens of terabytes): adaptive execution
+# sizes shuffles from a generous initial count toward 256 MB partitions, splits
+# skewed join partitions early, broadcasts only sides it has measured under
+# 64 MB, and keeps streaming state in RocksDB.  Tune the partition count to
+# about (largest shuffle bytes / 256 MB).
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 
 def build_session(master: str = "local[*]", app_name: str = "lodgeflow",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
@@ -48,18 +67,6 @@ def ensure_checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    Jobs that cut lineage or keep streaming progress write below it.  The
-    cluster names it; jobs never invent a machine-local folder.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise ValueError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
-    return root.rstrip("/")
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` under the checkpoint folder and continue from the stored copy.
 
