@@ -1,12 +1,15 @@
-"""Positions within very large ordered groups, without funnelling a group into one task.
+"""Ordered work within very large groups, without funnelling a group into one task.
 
 ``row_number().over(partitionBy(g).orderBy(o))`` sends a whole group to one
 task.  When one group may hold a large share of all rows -- or when the
-"group" is the whole table, as for fresh identity values -- ``position_in_group``
-splits the leading order column into fixed-width ranges: rows are numbered
-within each (group, range), many small tasks, and each range is offset by the
-row counts of the group's earlier ranges.  Those counts are one row per
-(group, range), tiny next to the data.
+"group" is the whole table, as for fresh identity values -- the helpers here
+cut the leading order column into ranges: the ordered step runs within each
+(group, range), many small tasks, and carries over from earlier ranges through
+a per-(group, range) aggregate that is tiny next to the data.
+
+* ``position_in_group`` -- row numbers;
+* ``running_sums``      -- sums over earlier rows;
+* ``previous_in_group`` -- the previous row's value, or the last non-NULL one.
 """
 
 from __future__ import annotations
@@ -19,21 +22,20 @@ def position_in_group(df: DataFrame, group_cols: list[str], order_cols: list[str
                       out_col: str, range_width: int = 1 << 16) -> DataFrame:
     """Add ``out_col``: the 1-based position of each row in its group.
 
-    Rows are ordered by ``order_cols``; the first must be integral and sets the
-    ranges, so ``range_width`` should make the number of ranges per group small.
+    Rows are ordered by ``order_cols``; the first must be integral.  Rows are
+    numbered within (group, first order value) -- one small partition per
+    value -- and offset by the number of rows with smaller values, which
+    ``running_sums`` computes over a per-value count table split into ranges of
+    ``range_width`` values.
     """
     order = [order_cols] if isinstance(order_cols, str) else list(order_cols)
-    with_range = df.withColumn("_range", F.floor(F.col(order[0]) / F.lit(range_width)))
-    local = with_range.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(*group_cols, "_range").orderBy(*order)))
-    counts = with_range.groupBy(*group_cols, "_range").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.partitionBy(*group_cols).orderBy("_range")
-                                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return (local.join(offsets.select(*group_cols, "_range", "_offset"), group_cols + ["_range"])
-            .withColumn(out_col, (F.col("_offset") + F.col("_local")).cast("bigint"))
-            .drop("_range", "_local", "_offset"))
+    lead, rest = order[0], order[1:] or order[:1]
+    local = df.withColumn("_local", F.row_number().over(Window.partitionBy(*group_cols, lead).orderBy(*rest)))
+    counts = df.groupBy(*group_cols, lead).agg(F.count(F.lit(1)).alias("_n"))
+    before = running_sums(counts, group_cols, [lead], {"_before": "_n"}, range_width=range_width)
+    return (local.join(before.select(*group_cols, lead, "_before"), group_cols + [lead])
+            .withColumn(out_col, (F.col("_before") + F.col("_local")).cast("bigint"))
+            .drop("_local", "_before"))
 
 
 def running_sums(df: DataFrame, group_cols: list[str], order_cols: list[str] | str, sums: dict[str, str],
