@@ -172,6 +172,28 @@ WITH v AS (
             CASE WHEN first_name IS NULL THEN 'first_name' END, CASE WHEN is_deleted IS NULL THEN 'is_deleted' END,
             CASE WHEN created_by IS NULL THEN 'created_by' END,
             CASE WHEN created_at IS NULL THEN 'created_at' END]) AS c FROM bookings) WHERE c IS NOT NULL
+    UNION ALL SELECT 'lodging_properties', 'null required', c, CAST(property_id AS VARCHAR) FROM (
+        SELECT property_id, unnest([
+            CASE WHEN property_id IS NULL THEN 'property_id' END, CASE WHEN name IS NULL THEN 'name' END,
+            CASE WHEN short_code IS NULL THEN 'short_code' END,
+            CASE WHEN created_at IS NULL THEN 'created_at' END]) AS c FROM lodging_properties) WHERE c IS NOT NULL
+    UNION ALL SELECT 'rental_units', 'null required', c, CAST(unit_id AS VARCHAR) FROM (
+        SELECT unit_id, unnest([
+            CASE WHEN unit_id IS NULL THEN 'unit_id' END, CASE WHEN property_id IS NULL THEN 'property_id' END,
+            CASE WHEN unit_label IS NULL THEN 'unit_label' END, CASE WHEN is_active IS NULL THEN 'is_active' END,
+            CASE WHEN created_at IS NULL THEN 'created_at' END]) AS c FROM rental_units) WHERE c IS NOT NULL
+    UNION ALL SELECT 'rates', 'null required', c, CAST(rate_id AS VARCHAR) FROM (
+        SELECT rate_id, unnest([
+            CASE WHEN rate_id IS NULL THEN 'rate_id' END, CASE WHEN unit_id IS NULL THEN 'unit_id' END,
+            CASE WHEN rate_date IS NULL THEN 'rate_date' END, CASE WHEN nightly_rate IS NULL THEN 'nightly_rate' END,
+            CASE WHEN created_by IS NULL THEN 'created_by' END,
+            CASE WHEN created_at IS NULL THEN 'created_at' END]) AS c FROM rates) WHERE c IS NOT NULL
+    UNION ALL SELECT 'audit_log', 'null required', c, CAST(audit_id AS VARCHAR) FROM (
+        SELECT audit_id, unnest([
+            CASE WHEN audit_id IS NULL THEN 'audit_id' END, CASE WHEN entity_type IS NULL THEN 'entity_type' END,
+            CASE WHEN entity_id IS NULL THEN 'entity_id' END, CASE WHEN action IS NULL THEN 'action' END,
+            CASE WHEN changed_by IS NULL THEN 'changed_by' END,
+            CASE WHEN changed_at IS NULL THEN 'changed_at' END]) AS c FROM audit_log) WHERE c IS NOT NULL
 )
 SELECT DISTINCT table_name, rule, column_name, key_value FROM v
 """

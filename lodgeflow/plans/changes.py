@@ -84,7 +84,8 @@ def interleaved_change_replay_result(spark: SparkSession, base_dir: str,
     judged_bookings = cut_lineage(verdicts.judge_booking_requests(reqs, actors, units))
     judged_ranges = cut_lineage(verdicts.judge_range_requests(ranges, actors, units))
     judged_rows = cut_lineage(verdicts.judge_rate_rows(rows, actors, units))
-    return replay.interleaved_change_replay(bookings, rates, judged_bookings, judged_ranges, judged_rows, batch_id, audit_log=log)
+    return replay.interleaved_change_replay(bookings, rates, judged_bookings, judged_ranges, judged_rows, batch_id,
+                                            audit_log=log)
 
 
 def interleaved_change_replay(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
