@@ -77,3 +77,44 @@ FROM ({UNIT_MONTH_REPORT_TABLE_SQL})
 REVENUE_BY_UNIT_MONTH_SQL = f"""
 SELECT property_id, unit_id, year, month, revenue FROM ({UNIT_MONTH_REPORT_TABLE_SQL})
 """
+
+# Both measures for 2025 and 2026 (the years of an as-of date in 2025), every property.
+TWO_YEAR_REPORT_SQL = f"""
+WITH {LIVE_NIGHTS_CTE}
+SELECT m.unit_id, u.unit_label, m.year, m.month, m.nights_booked, m.days_in_month,
+       CAST(round(CAST(m.nights_booked AS DECIMAL(20,0)) * 1000 / m.days_in_month) / 10
+            AS DECIMAL(10,1)) AS occupancy_pct,
+       CAST(m.cents AS DECIMAL(20,0)) / 100 AS revenue
+FROM unit_month_cents m JOIN rental_units u USING (unit_id)
+WHERE m.year IN (2025, 2026)
+"""
+
+_PROPERTY_MONTHS = f"""
+WITH {LIVE_NIGHTS_CTE},
+per_property AS (
+    SELECT u.property_id, m.year, m.month, m.days_in_month, sum(m.nights_booked) AS nights_booked,
+           sum(m.scaled) AS scaled
+    FROM unit_months m JOIN rental_units u USING (unit_id)
+    GROUP BY ALL
+),
+unit_counts AS (SELECT property_id, count(*) AS unit_count FROM rental_units GROUP BY property_id)
+"""
+
+PROPERTY_OCCUPANCY_SQL = _PROPERTY_MONTHS + """
+SELECT p.property_id, p.year, p.month, p.nights_booked, c.unit_count,
+       c.unit_count * p.days_in_month AS available_nights,
+       p.nights_booked / (c.unit_count * p.days_in_month) * 100 AS occupancy_pct
+FROM per_property p JOIN unit_counts c USING (property_id)
+"""
+
+PROPERTY_REVENUE_SQL = _PROPERTY_MONTHS + """
+, shares AS (
+    SELECT p.*, p.scaled // CAST(c.unit_count * p.days_in_month AS HUGEINT) AS per_night
+    FROM per_property p JOIN unit_counts c USING (property_id)
+)
+SELECT property_id, year, month,
+       CAST(((scaled + 5000000000) // 10000000000 + 5000000000) // 10000000000 AS DECIMAL(20,0)) / 100 AS revenue,
+       CAST(((per_night + 5000000000) // 10000000000 + 5000000000) // 10000000000 AS DECIMAL(20,0)) / 100
+           AS revenue_per_available_night
+FROM shares
+"""

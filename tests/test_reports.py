@@ -1,8 +1,9 @@
 from decimal import Decimal
 
 from lodgeflow.operators import reports, stays
-from lodgeflow.operators.report_sql import (MONTHLY_OCCUPANCY_SQL, MONTHLY_REVENUE_SQL,
-                                            NIGHT_SHARES_SQL, UNIT_MONTH_REPORT_TABLE_SQL)
+from lodgeflow.operators.report_sql import (MONTHLY_OCCUPANCY_SQL, MONTHLY_REVENUE_SQL, NIGHT_SHARES_SQL,
+                                            PROPERTY_OCCUPANCY_SQL, PROPERTY_REVENUE_SQL, TWO_YEAR_REPORT_SQL,
+                                            UNIT_MONTH_REPORT_TABLE_SQL)
 from lodgeflow.plans import reporting
 from tests import rows
 from tests.oracle import assert_same_rows
@@ -52,6 +53,9 @@ def test_reports_match_sql(spark, sf_mid):
     assert_same_rows(reporting.revenue_report(spark, sf_mid), MONTHLY_REVENUE_SQL, sf_mid)
     assert_same_rows(reporting.refresh_report_tables(spark, sf_mid), UNIT_MONTH_REPORT_TABLE_SQL,
                      sf_mid)
+    assert_same_rows(reporting.two_year_report(spark, sf_mid), TWO_YEAR_REPORT_SQL, sf_mid)
+    assert_same_rows(reporting.occupancy_by_property_month(spark, sf_mid), PROPERTY_OCCUPANCY_SQL, sf_mid)
+    assert_same_rows(reporting.revenue_by_property_month(spark, sf_mid), PROPERTY_REVENUE_SQL, sf_mid)
 
 
 def test_refresh_writes_tables(spark, sf_small, scratch_dir):
