@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgeflow.operators import reports, stays
+from lodgeflow.session import cut_lineage
 from lodgeflow.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.date(2025, 6, 15)
@@ -26,26 +27,34 @@ def refresh_report_tables(spark: SparkSession, base_dir: str, out_dir: str | Non
     """Rebuild the reporting tables and register them as views.
 
     Views: ``booking_nights``, ``occupancy_by_unit_month`` and
-    ``revenue_by_unit_month``.  With ``out_dir`` the nights table and the
-    unit-month tables (partitioned by year) are written there first and the
-    views read the written files; without it the views are lazy.  Returns the
-    unit-month table.
+    ``revenue_by_unit_month``.  With ``out_dir`` the nights table and the two
+    unit-month tables (each partitioned by year) are written there first and
+    the views read the written files; without it the views are lazy.  Returns
+    the combined unit-month table.
     """
     bookings, units = _bu(spark, base_dir)
     nights = stays.booking_nights(bookings)
     table = reports.unit_month_report_table(bookings, units)
+    keys = ["property_id", "unit_id", "year", "month"]
+    occupancy = table.select(*keys, "nights_booked", "days_in_month", "occupancy_pct")
+    revenue = table.select(*keys, "revenue")
     if out_dir is not None:
-        nights_path = os.path.join(out_dir, "booking_nights")
-        table_path = os.path.join(out_dir, "unit_month")
-        nights.write.mode("overwrite").parquet(nights_path)
-        table.write.mode("overwrite").partitionBy("year").parquet(table_path)
-        nights = spark.read.parquet(nights_path)
-        table = spark.read.parquet(table_path).select(*table.columns)
+        # both tables come from one aggregate: cut lineage so it runs once
+        table = cut_lineage(table)
+        occupancy = table.select(*keys, "nights_booked", "days_in_month", "occupancy_pct")
+        revenue = table.select(*keys, "revenue")
+        paths = {name: os.path.join(out_dir, name) for name in
+                 ("booking_nights", "occupancy_by_unit_month", "revenue_by_unit_month")}
+        nights.write.mode("overwrite").parquet(paths["booking_nights"])
+        occupancy.write.mode("overwrite").partitionBy("year").parquet(paths["occupancy_by_unit_month"])
+        revenue.write.mode("overwrite").partitionBy("year").parquet(paths["revenue_by_unit_month"])
+        nights = spark.read.parquet(paths["booking_nights"])
+        occupancy = spark.read.parquet(paths["occupancy_by_unit_month"]).select(*occupancy.columns)
+        revenue = spark.read.parquet(paths["revenue_by_unit_month"]).select(*revenue.columns)
+        table = occupancy.join(revenue, keys).select(*table.columns)
     nights.createOrReplaceTempView("booking_nights")
-    table.select("property_id", "unit_id", "year", "month", "nights_booked", "days_in_month",
-                 "occupancy_pct").createOrReplaceTempView("occupancy_by_unit_month")
-    table.select("property_id", "unit_id", "year", "month",
-                 "revenue").createOrReplaceTempView("revenue_by_unit_month")
+    occupancy.createOrReplaceTempView("occupancy_by_unit_month")
+    revenue.createOrReplaceTempView("revenue_by_unit_month")
     return table
 
 

@@ -108,3 +108,17 @@ def test_rerun_after_commit_applies_once(spark, sf_small, scratch_dir):
     assert sorted(first) == sorted(again)
     audit = spark.read.parquet(f"{scratch_dir}/audit")
     assert audit.count() == audit.select("audit_id").distinct().count()
+
+
+def test_write_together_for_every_change_job(spark, sf_small, tmp_path):
+    from lodgeflow.plans import sheets
+    jobs = {"bookings": changes.apply_booking_requests, "rates": changes.import_rate_rows,
+            "lines": sheets.import_rate_sheets, "replay": changes.interleaved_change_replay}
+    for name, job in jobs.items():
+        run = str(tmp_path / name)
+        first = sorted(job(spark, sf_small, run_dir=run).collect())
+        assert (tmp_path / name / "_COMMITTED").exists()
+        assert sorted(job(spark, sf_small, run_dir=run).collect()) == first
+    assert spark.read.parquet(str(tmp_path / "rates" / "batches")).count() > 0
+    assert spark.read.parquet(str(tmp_path / "lines" / "summary")).count() > 0
+    assert spark.read.parquet(str(tmp_path / "bookings" / "audit")).count() > 0

@@ -59,6 +59,10 @@ def test_reports_match_sql(spark, sf_mid):
 
 
 def test_refresh_writes_tables(spark, sf_small, scratch_dir):
+    import os
     table = reporting.refresh_report_tables(spark, sf_small, out_dir=scratch_dir)
     assert table.count() == spark.table("occupancy_by_unit_month").count()
-    assert spark.table("booking_nights").count() > 0
+    assert table.count() == spark.table("revenue_by_unit_month").count()
+    assert spark.table("booking_nights").count() == reporting.booking_nights(spark, sf_small).count()
+    assert any(d.startswith("year=") for d in os.listdir(os.path.join(scratch_dir, "revenue_by_unit_month")))
+    assert sorted(table.collect()) == sorted(reporting.refresh_report_tables(spark, sf_small).collect())
