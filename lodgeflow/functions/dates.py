@@ -41,3 +41,11 @@ def iso_timestamp_text(ts: Column) -> Column:
 def ntz_literal(ts) -> Column:
     """A zone-less timestamp literal (stored times are zone-less UTC)."""
     return F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def ntz_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zone-less timestamp, whatever the session zone."""
+    day = F.unix_date(F.to_date(ts)).cast("bigint")
+    seconds = (F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)).cast("bigint")
+    fraction = F.date_format(ts, "SSSSSS").cast("bigint")
+    return day * 86_400_000_000 + seconds * 1_000_000 + fraction

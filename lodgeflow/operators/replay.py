@@ -18,6 +18,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodgeflow.functions.dates import ntz_micros
+
 from lodgeflow.operators import booking_changes, rate_changes
 from lodgeflow.operators.ordering import previous_in_group
 from lodgeflow.operators.pricing import rate_days
@@ -33,10 +35,6 @@ class ReplayResult(NamedTuple):
     rejects: DataFrame
 
 
-def _micros(ts: Column) -> Column:
-    return F.unix_micros(ts.cast("timestamp"))
-
-
 def rate_ops(judged_ranges: DataFrame, judged_rows: DataFrame) -> DataFrame:
     """All accepted cell operations with their place in the replay order."""
     ranges = rate_changes.range_cell_ops(judged_ranges).withColumn("rank", F.lit(RANGES))
@@ -47,7 +45,7 @@ def rate_ops(judged_ranges: DataFrame, judged_rows: DataFrame) -> DataFrame:
             .withColumn("rank", F.lit(ROWS)))
     ops = ranges.unionByName(rows)
     return ops.select("unit_id", "rate_date", "op", "nightly_rate", "actor", "changed_at",
-                      _micros(F.col("changed_at")).alias("ord1"),
+                      ntz_micros(F.col("changed_at")).alias("ord1"),
                       F.struct(F.col("rank"), F.col("ord1").alias("seq")).alias("ord2"))
 
 
@@ -59,7 +57,7 @@ def price_at_request_time(judged_bookings: DataFrame, ops: DataFrame, rates: Dat
                   F.sequence("check_in", F.date_sub("check_out", 1)))
     nights = judged_bookings.withColumn("night_date", F.explode_outer(stay))
     # as-of join: changes and nights of one (unit, night) meet in one ordered partition
-    when = F.struct(_micros(F.col("changed_at")).alias("t"), F.lit(BOOKINGS).alias("rank"), F.col("seq").alias("s"))
+    when = F.struct(ntz_micros(F.col("changed_at")).alias("t"), F.lit(BOOKINGS).alias("rank"), F.col("seq").alias("s"))
     lookups = nights.filter(F.col("night_date").isNotNull()).select(
         "unit_id", "night_date", when.alias("at"), "seq", F.lit(None).cast("struct<op:string,rate:decimal(10,2)>")
         .alias("change"))

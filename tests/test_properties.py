@@ -46,10 +46,12 @@ def test_reports_ignore_session_time_zone(spark, sf_small):
     from lodgeflow.plans import audit, reporting
     before = sorted(reporting.revenue_report(spark, sf_small).collect())
     hours = sorted(audit.actor_activity(spark, sf_small).collect())
+    breaks = sorted(audit.audit_chain_breaks(spark, sf_small).collect())
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     try:
         assert sorted(reporting.revenue_report(spark, sf_small).collect()) == before
         assert sorted(audit.actor_activity(spark, sf_small).collect()) == hours
+        assert sorted(audit.audit_chain_breaks(spark, sf_small).collect()) == breaks
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
@@ -60,3 +62,16 @@ def test_reports_survive_repartitioning(spark, sf_small):
     base = sorted(reports.occupancy_report(b, u).collect())
     shuffled = b.repartition(13, "check_in").withColumn("_r", F.rand(3)).orderBy("_r").drop("_r")
     assert sorted(reports.occupancy_report(shuffled, u).collect()) == base
+
+
+def test_zone_free_micros(spark):
+    from lodgeflow.functions.dates import ntz_micros
+    df = spark.createDataFrame([(dt.datetime(2026, 11, 1, 1, 30, 0, 123456),), (dt.datetime(1999, 12, 31, 23, 59, 59),)],
+                               "t timestamp_ntz")
+    want = [r[0] for r in df.select(F.unix_micros(F.col("t").cast("timestamp"))).collect()]
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = [r[0] for r in df.select(ntz_micros(F.col("t"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == want
