@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -92,12 +93,15 @@ def rate_template(properties: DataFrame, units: DataFrame, rates: DataFrame, sta
             .orderBy("short_code", "unit_label", "rate_date"))
 
 
-def write_rate_templates(template: DataFrame, out_dir: str) -> None:
-    """One CSV per property (folder ``short_code=<code>``) with header Unit,Date,Rate.
+def write_rate_templates(template: DataFrame, out_dir: str, start: dt.date | None = None,
+                         end: dt.date | None = None) -> None:
+    """One CSV per property with header Unit,Date,Rate.
 
     Each property's rows go to one task, sorted by label then date; labels are
     quoted when needed (quotes doubled) and kept with their spaces; a blank
-    rate is an empty cell.
+    rate is an empty cell.  Spark writes ``short_code=<code>/part-*.csv``; with
+    ``start`` and ``end`` each file is then renamed
+    ``<code>-rates-<start>-to-<end>.csv`` directly under ``out_dir``.
     """
     (template.repartition("short_code")
      .sortWithinPartitions("short_code", "unit_label", "rate_date")
@@ -108,6 +112,29 @@ def write_rate_templates(template: DataFrame, out_dir: str) -> None:
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("nullValue", "").option("dateFormat", "yyyy-MM-dd")
      .csv(out_dir))
+    if start is not None and end is not None:
+        _name_template_files(template.sparkSession, out_dir, start, end)
+
+
+def _name_template_files(spark, out_dir: str, start: dt.date, end: dt.date) -> None:
+    """Move each property's single CSV up to ``<code>-rates-<start>-to-<end>.csv``.
+
+    Only folders this write made (``short_code=...``) are touched; one
+    listing per property, no data passes through the driver.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(out_dir)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for folder in fs.listStatus(root):
+        name = folder.getPath().getName()
+        if not (folder.isDirectory() and name.startswith("short_code=")):
+            continue
+        code = unquote(name[len("short_code="):])
+        parts = [f.getPath() for f in fs.listStatus(folder.getPath()) if f.getPath().getName().endswith(".csv")]
+        if len(parts) == 1:
+            target = jvm.org.apache.hadoop.fs.Path(root, f"{code}-rates-{start.isoformat()}-to-{end.isoformat()}.csv")
+            fs.rename(parts[0], target)
+            fs.delete(folder.getPath(), True)
 
 
 # Calendar from 2025-06-01 for twelve months, as of 2025-06-15, every property.

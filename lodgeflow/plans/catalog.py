@@ -29,11 +29,12 @@ def availability_calendar(spark: SparkSession, base_dir: str, as_of: dt.date = D
 def export_rate_templates(spark: SparkSession, base_dir: str,
                           start: dt.date = DEFAULT_TEMPLATE_RANGE[0], end: dt.date = DEFAULT_TEMPLATE_RANGE[1],
                           unit_ids: Sequence[int] | None = None, out_dir: str | None = None) -> DataFrame:
-    """The rate template rows; with ``out_dir`` also one CSV per property written there."""
+    """The rate template rows; with ``out_dir`` also one CSV per property written there,
+    named ``<short_code>-rates-<start>-to-<end>.csv``."""
     props, units, rates = _t(spark, base_dir, "lodging_properties", "rental_units", "rates")
     template = calendar.rate_template(props, units, rates, start, end, unit_ids)
     if out_dir is not None:
-        calendar.write_rate_templates(template, out_dir)
+        calendar.write_rate_templates(template, out_dir, start, end)
     return template
 
 

@@ -101,3 +101,16 @@ def test_validation_quarantine(spark, sf_small, scratch_dir):
     bad = spark.read.parquet(f"{scratch_dir}/quarantine/bookings")
     assert clean.count() + bad.count() == b.count()
     assert clean.filter("check_out <= check_in").count() == 0
+
+
+def test_template_files_named_per_property(spark, sf_small, scratch_dir):
+    out = os.path.join(scratch_dir, "named")
+    rows_ = jobs.export_rate_templates(spark, sf_small, start=dt.date(2025, 3, 1), end=dt.date(2025, 3, 7),
+                                       out_dir=out)
+    codes = {r.short_code for r in rows_.select("short_code").distinct().collect()}
+    files = {f for f in os.listdir(out) if f.endswith(".csv")}
+    assert files == {f"{c}-rates-2025-03-01-to-2025-03-07.csv" for c in codes}
+    assert not [d for d in os.listdir(out) if d.startswith("short_code=")]
+    first = sorted(files)[0]
+    with open(os.path.join(out, first), encoding="utf-8") as f:
+        assert f.readline() == "Unit,Date,Rate\n"
