@@ -22,18 +22,26 @@ def _t(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, base_dir, n) for n in names]
 
 
-def import_rate_rows_result(spark: SparkSession, base_dir: str) -> rate_changes.RateChangeResult:
+def _maybe(materialize, df: DataFrame) -> DataFrame:
+    return materialize(df) if materialize is not None else df
+
+
+def import_rate_rows_result(spark: SparkSession, base_dir: str,
+                            materialize=None) -> rate_changes.RateChangeResult:
+    """The import's new table, audit rows and rejects.  ``materialize`` (e.g.
+    ``session.cut_lineage``) is applied to the judged rows when several of the
+    outputs will be computed, so the judging runs once."""
     rates, rows, units, actors, log = _t(spark, base_dir, "rates", "rate_rows", "rental_units", "actors",
                                          "audit_log")
-    judged = cut_lineage(verdicts.judge_rate_rows(rows, actors, units))
+    judged = _maybe(materialize, verdicts.judge_rate_rows(rows, actors, units))
     return rate_changes.import_rate_rows(rates, judged, audit_log=log)
 
 
 def import_rate_rows(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
     """Bulk rate rows applied batch by batch; returns the rates table after the import."""
-    result = import_rate_rows_result(spark, base_dir)
     if run_dir is None:
-        return result.rates
+        return import_rate_rows_result(spark, base_dir).rates
+    result = import_rate_rows_result(spark, base_dir, materialize=cut_lineage)
     rows, units, actors = _t(spark, base_dir, "rate_rows", "rental_units", "actors")
     batches = rate_changes.batch_counts(verdicts.judge_rate_rows(rows, actors, units, with_row_num=False))
     written = write_together(spark, run_dir, {"rates": result.rates, "audit": result.audit,
@@ -41,18 +49,19 @@ def import_rate_rows(spark: SparkSession, base_dir: str, run_dir: str | None = N
     return written["rates"]
 
 
-def apply_rate_ranges_result(spark: SparkSession, base_dir: str) -> rate_changes.RateChangeResult:
+def apply_rate_ranges_result(spark: SparkSession, base_dir: str,
+                             materialize=None) -> rate_changes.RateChangeResult:
     rates, reqs, units, actors, log = _t(spark, base_dir, "rates", "range_requests", "rental_units",
                                          "actors", "audit_log")
-    judged = cut_lineage(verdicts.judge_range_requests(reqs, actors, units))
+    judged = _maybe(materialize, verdicts.judge_range_requests(reqs, actors, units))
     return rate_changes.apply_rate_ranges(rates, judged, audit_log=log)
 
 
 def apply_rate_ranges(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
     """Rate range sets and clears applied in seq order; returns the rates table after them."""
-    result = apply_rate_ranges_result(spark, base_dir)
     if run_dir is None:
-        return result.rates
+        return apply_rate_ranges_result(spark, base_dir).rates
+    result = apply_rate_ranges_result(spark, base_dir, materialize=cut_lineage)
     return write_together(spark, run_dir, {"rates": result.rates, "audit": result.audit,
                                            "rejects": result.rejects})["rates"]
 
@@ -61,7 +70,7 @@ def apply_booking_requests_result(spark: SparkSession, base_dir: str, batch_id:
                                   materialize=None) -> booking_changes.BookingChangeResult:
     bookings, reqs, units, rates, actors, log = _t(spark, base_dir, "bookings", "booking_requests",
                                                    "rental_units", "rates", "actors", "audit_log")
-    judged = cut_lineage(verdicts.judge_booking_requests(reqs, actors, units))
+    judged = _maybe(materialize, verdicts.judge_booking_requests(reqs, actors, units))
     return booking_changes.apply_booking_requests(bookings, judged, rates, batch_id, audit_log=log,
                                                   materialize=materialize)
 
