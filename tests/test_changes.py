@@ -122,3 +122,16 @@ def test_write_together_for_every_change_job(spark, sf_small, tmp_path):
     assert spark.read.parquet(str(tmp_path / "rates" / "batches")).count() > 0
     assert spark.read.parquet(str(tmp_path / "lines" / "summary")).count() > 0
     assert spark.read.parquet(str(tmp_path / "bookings" / "audit")).count() > 0
+
+
+def test_final_price_and_authorisation_match_sql(spark, sf_mid):
+    assert_same_rows(changes.stay_final_price(spark, sf_mid), booking_changes.STAY_FINAL_PRICE_SQL, sf_mid)
+    assert_same_rows(changes.changes_authorize(spark, sf_mid), verdicts.CHANGES_AUTHORIZE_SQL, sf_mid)
+
+
+def test_audit_append_keeps_the_log(spark, sf_small):
+    log = spark.read.parquet(f"{sf_small}/audit_log.parquet")
+    appended = changes.audit_append(spark, sf_small)
+    assert appended.join(log, "audit_id", "left_anti").count() == \
+        changes.import_rate_rows_result(spark, sf_small).audit.count()
+    assert appended.select("audit_id").distinct().count() == appended.count()
