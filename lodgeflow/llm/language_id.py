@@ -44,12 +44,14 @@ def learn_dictionaries(labelled: DataFrame, text_col: str = "text", lang_col: st
     gives an equal share of the dictionary at most.  Rows without text or language teach nothing.
     """
     share = max(64, dictionary_bytes // sample_texts)
-    order = Window.partitionBy("lang").orderBy("picked", "text")
-    texts = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    sample = (texts.filter("lang is not null and length(text) > 0")
-              .withColumn("picked", F.xxhash64("text"))
-              .withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= sample_texts)
-              .select("lang", F.substring("text", 1, 4 * share).alias("text")).orderBy("lang", "nth"))
+    texts = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"),
+                            F.xxhash64(text_col).alias("picked")).filter("lang is not null and length(text) > 0")
+    # only hashes are ranked; the texts of the first ones, a bounded number per language, are then looked up
+    order = Window.partitionBy("lang").orderBy("picked")
+    first = texts.select("lang", "picked").distinct().withColumn("nth", F.row_number().over(order)) \
+        .filter(F.col("nth") <= sample_texts)
+    sample = texts.join(F.broadcast(first), ["lang", "picked"]).dropDuplicates(["lang", "picked"]) \
+        .select("lang", F.substring("text", 1, 4 * share).alias("text"), "nth").orderBy("lang", "nth")
     found: dict[str, list[bytes]] = {}
     for row in sample.toLocalIterator():
         found.setdefault(row["lang"], []).append(normalised(row["text"])[:share])
