@@ -57,7 +57,8 @@ def common_pretokens(texts: DataFrame, text_col: str, most: int, from_texts: int
         yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(counts.values(), pa.int64())],
                                          names=["pretoken", "n"])
 
-    some = texts.select(text_col).filter(F.col(text_col).isNotNull()).limit(from_texts)
+    share = min(1.0, from_texts / max(1, texts.count()))
+    some = texts.select(text_col).filter(F.col(text_col).isNotNull()).sample(share, seed=1)
     counted = some.mapInArrow(run, "pretoken binary, n long").groupBy("pretoken").agg(F.sum("n").alias("n"))
     return counted.filter(F.octet_length("pretoken") <= 64).orderBy(F.desc("n"), "pretoken").limit(most)
 
