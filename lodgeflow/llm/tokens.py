@@ -7,12 +7,16 @@ so a small table of pieces already encoded saves most of the work.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 
 # Pieces longer than this, or beyond so many, are encoded each time they occur.
 LONGEST_KEPT = 64
 MOST_KEPT = 400_000
-PROBES = ("a b", "The end.\nIt's 42, isn't it?", " x\t\ty ", "café ́ 1 2 - - 's")
+# Signs that end a piece; no pre-token of letters or digits holds any.
+TRAILING = b".,;:!?*#$%&|"
+PROBES = ("a b", "word. 1, a!? b|", "The end.\nIt's 42, isn't it?", " x\t\ty ", "café ́ 1 2 - - 's")
 
 
 def open_tokenizer(vocabulary: str):
@@ -23,9 +27,10 @@ def open_tokenizer(vocabulary: str):
     tokenizer.no_padding()
     tokenizer.no_truncation()
     for probe in PROBES:
-        apart = [i for p in probe.encode().split() for i in tokenizer.encode(p.decode(), add_special_tokens=False).ids]
+        parts = re.findall(r"[.,;:!?*#$%&|]+|[^\s.,;:!?*#$%&|]+", probe)
+        apart = [i for p in parts for i in tokenizer.encode(p, add_special_tokens=False).ids]
         if apart != tokenizer.encode(probe, add_special_tokens=False).ids:
-            raise ValueError("this tokenizer's ids depend on white space; piecewise encoding would be wrong")
+            raise ValueError("this tokenizer joins text across white space or signs; encoding by pieces would be wrong")
     return tokenizer
 
 
@@ -40,10 +45,18 @@ class PieceIds(dict):
     def __init__(self, vocabulary: str):
         super().__init__()
         self.tokenizer = open_tokenizer(vocabulary)
+        self.ignores_case = self.tokenizer.encode("Aa").ids == self.tokenizer.encode("aa").ids
 
     def __missing__(self, piece: bytes) -> bytes:
-        ids = self.tokenizer.encode(piece.decode("utf-8", "replace"), add_special_tokens=False).ids
-        data = np.array(ids, "<u4").tobytes()
+        plain = piece.lower() if self.ignores_case and b"<|" not in piece else piece
+        word = plain.rstrip(TRAILING)
+        if word != plain and word[-1:].isalnum():  # signs behind an ASCII letter or digit are encoded apart from it
+            data = self[word] + self[plain[len(word):]]
+        elif plain != piece:
+            data = self[plain]
+        else:
+            ids = self.tokenizer.encode(piece.decode("utf-8", "replace"), add_special_tokens=False).ids
+            data = np.array(ids, "<u4").tobytes()
         if len(piece) <= LONGEST_KEPT:
             if len(self) >= MOST_KEPT:
                 self.clear()
