@@ -13,7 +13,7 @@ import numpy as np
 
 # Pieces longer than this, or beyond so many, are encoded each time they occur.
 LONGEST_KEPT = 64
-MOST_KEPT = 400_000
+MOST_KEPT = 1_000_000
 # Signs that end a piece; no pre-token of letters or digits holds any.
 TRAILING = b".,;:!?*#$%&|"
 PROBES = ("a b", "word. 1, a!? b|", "The end.\nIt's 42, isn't it?", " x\t\ty ", "café ́ 1 2 - - 's")
@@ -46,6 +46,13 @@ class PieceIds(dict):
         super().__init__()
         self.tokenizer = open_tokenizer(vocabulary)
         self.ignores_case = self.tokenizer.encode("Aa").ids == self.tokenizer.encode("aa").ids
+        self.model = self.tokenizer.model
+        self.reads_letters = all(self.letters(w) == self.tokenizer.encode(w, add_special_tokens=False).ids
+                                 for w in ("a", "word", "deobfuscation", "qxzjkv"))
+
+    def letters(self, word: str) -> list[int]:
+        """Ids of lower-case ASCII letters: one pre-token that needs no normalising, so the model alone will do."""
+        return [token.id for token in self.model.tokenize(word)]
 
     def __missing__(self, piece: bytes) -> bytes:
         plain = piece.lower() if self.ignores_case and b"<|" not in piece else piece
@@ -54,6 +61,8 @@ class PieceIds(dict):
             data = self[word] + self[plain[len(word):]]
         elif plain != piece:
             data = self[plain]
+        elif self.reads_letters and piece.isalpha() and piece.islower() and piece.isascii():
+            data = np.array(self.letters(piece.decode()), "<u4").tobytes()
         else:
             ids = self.tokenizer.encode(piece.decode("utf-8", "replace"), add_special_tokens=False).ids
             data = np.array(ids, "<u4").tobytes()
