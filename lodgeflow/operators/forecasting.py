@@ -65,22 +65,22 @@ def risk_features(bookings: DataFrame, units: DataFrame, as_of: dt.date) -> Data
                  F.cos(F.month("check_in") * F.lit(6.283185307179586 / 12)).alias("month_cos"))
     known = b.filter("known")
     prior = known.select(F.avg("label")).scalar()
-    props = known.groupBy("property_id").agg(F.count(F.lit(1)).alias("p_n"), F.sum("label").alias("p_hits"))
-    # earlier known stays of the same guest, summed over check-in day ranges so a
-    # guest with very many stays is still spread over many tasks
+    # earlier known stays of the same property and of the same guest, summed over check-in day ranges so one
+    # with very many stays is still spread over many tasks
     counted = (b.withColumn("_day", F.datediff("check_in", F.lit("1970-01-01").cast("date")))
                 .withColumn("_k", F.col("known").cast("int"))
                 .withColumn("_kl", F.when(F.col("known"), F.col("label")).otherwise(F.lit(0.0))))
+    counted = running_sums(counted, ["property_id"], "_day", {"p_n": "_k", "p_hits": "_kl"}, by_value=True)
     with_guest = running_sums(counted.filter(F.col("guest").isNotNull()), ["guest"], "_day",
                               {"_n": "_k", "_hits": "_kl"}, by_value=True)
     no_guest = counted.filter(F.col("guest").isNull()).withColumn("_n", F.lit(0).cast("bigint")) \
                       .withColumn("_hits", F.lit(0.0))
     with_guest = with_guest.unionByName(no_guest).drop("_day", "_k", "_kl")
-    return (with_guest.join(props, "property_id", "left")
+    return (with_guest
             .withColumn("guest_history", F.col("_n").cast("double"))
             .withColumn("guest_cancel_rate", _smoothed(F.col("_hits"), F.col("_n"), prior))
             .withColumn("property_cancel_rate",
-                        _smoothed(F.coalesce("p_hits", F.lit(0.0)), F.coalesce("p_n", F.lit(0)), prior))
+                        _smoothed(F.col("p_hits"), F.col("p_n"), prior))
             .drop("_n", "_hits", "p_n", "p_hits"))
 
 

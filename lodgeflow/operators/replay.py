@@ -94,10 +94,14 @@ def interleaved_change_replay(bookings: DataFrame, rates: DataFrame, judged_book
                                                     audit_log=audit_log, priced=priced)
     new_rates, rate_audit = rate_changes.apply_cell_ops(rates, ops, audit_base=rate_changes.max_audit_id(audit_log),
                                                         range_width=1 << 36)
+    # both trails number their rows from the same id on: one takes the even places and one the odd
+    top = rate_changes.max_audit_id(audit_log) if audit_log is not None else F.lit(0)
+    booking_audit, rate_audit = (audit.withColumn("audit_id", 2 * F.col("audit_id") - top - place)
+                                 for place, audit in enumerate((booked.audit, rate_audit)))
     rejects = (booked.rejects.withColumn("source", F.lit("booking_requests"))
                .select("source", "seq", "reason")
                .unionByName(judged_ranges.filter(F.col("verdict") != "ok")
                             .select(F.lit("range_requests").alias("source"), "seq", F.col("verdict").alias("reason")))
                .unionByName(judged_rows.filter(F.col("verdict") != "ok")
                             .select(F.lit("rate_rows").alias("source"), "seq", F.col("verdict").alias("reason"))))
-    return ReplayResult(booked.bookings, new_rates, booked.audit, rate_audit, rejects)
+    return ReplayResult(booked.bookings, new_rates, booking_audit, rate_audit, rejects)
