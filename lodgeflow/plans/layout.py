@@ -39,7 +39,8 @@ def organize_tables(spark: SparkSession, base_dir: str, out_dir: str) -> dict[st
         if name in PARTITIONS:
             part, derive, order = PARTITIONS[name]
             staged = df if derive is None else df.withColumn(part, F.expr(derive))
-            (staged.repartition(part).sortWithinPartitions(part, *order)
+            # ranges split a partition value that holds much of the table over many tasks
+            (staged.repartitionByRange(part, *order).sortWithinPartitions(part, *order)
              .write.mode("overwrite").partitionBy(part).parquet(path))
         else:
             df.write.mode("overwrite").parquet(path)
