@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgeflow.operators import booking_changes, rate_changes, replay, verdicts
-from lodgeflow.plans.commit import write_together
+from lodgeflow.plans.commit import committed_table, write_together
 from lodgeflow.session import cut_lineage
 from lodgeflow.sources.tables import read_table
 
@@ -41,6 +41,8 @@ def import_rate_rows(spark: SparkSession, base_dir: str, run_dir: str | None = N
     """Bulk rate rows applied batch by batch; returns the rates table after the import."""
     if run_dir is None:
         return import_rate_rows_result(spark, base_dir).rates
+    if (done := committed_table(spark, run_dir, "rates")) is not None:
+        return done
     result = import_rate_rows_result(spark, base_dir, materialize=cut_lineage)
     rows, units, actors = _t(spark, base_dir, "rate_rows", "rental_units", "actors")
     batches = rate_changes.batch_counts(verdicts.judge_rate_rows(rows, actors, units, with_row_num=False))
@@ -61,6 +63,8 @@ def apply_rate_ranges(spark: SparkSession, base_dir: str, run_dir: str | None =
     """Rate range sets and clears applied in seq order; returns the rates table after them."""
     if run_dir is None:
         return apply_rate_ranges_result(spark, base_dir).rates
+    if (done := committed_table(spark, run_dir, "rates")) is not None:
+        return done
     result = apply_rate_ranges_result(spark, base_dir, materialize=cut_lineage)
     return write_together(spark, run_dir, {"rates": result.rates, "audit": result.audit,
                                            "rejects": result.rejects})["rates"]
@@ -80,6 +84,8 @@ def apply_booking_requests(spark: SparkSession, base_dir: str, run_dir: str | No
     """Booking requests applied in seq order; returns the bookings table after them."""
     if run_dir is None:
         return apply_booking_requests_result(spark, base_dir, batch_id).bookings
+    if (done := committed_table(spark, run_dir, "bookings")) is not None:
+        return done
     result = apply_booking_requests_result(spark, base_dir, batch_id, materialize=cut_lineage)
     return write_together(spark, run_dir, {"bookings": result.bookings, "audit": result.audit.drop("seq"),
                                            "rejects": result.rejects})["bookings"]
@@ -103,6 +109,8 @@ def interleaved_change_replay(spark: SparkSession, base_dir: str, run_dir: str |
     Each booking is priced by the rates standing at its moment.  With
     ``run_dir`` both new tables, both audit trails and the rejects are written together.
     """
+    if run_dir is not None and (done := committed_table(spark, run_dir, "bookings")) is not None:
+        return done
     result = interleaved_change_replay_result(spark, base_dir)
     if run_dir is None:
         return result.bookings

@@ -26,6 +26,11 @@ def is_committed(spark: SparkSession, run_dir: str) -> bool:
     return fs.exists(p)
 
 
+def committed_table(spark: SparkSession, run_dir: str, name: str) -> DataFrame | None:
+    """A table of a committed run, or None where the run still has to be made."""
+    return spark.read.parquet(f"{run_dir.rstrip('/')}/{name}") if is_committed(spark, run_dir) else None
+
+
 def write_together(spark: SparkSession, run_dir: str, tables: dict[str, DataFrame],
                    partition_by: dict[str, list[str]] | None = None) -> dict[str, DataFrame]:
     """Write every table under ``run_dir`` and commit; return them read back."""
