@@ -23,19 +23,20 @@ def position_in_group(df: DataFrame, group_cols: list[str], order_cols: list[str
     """Add ``out_col``: the 1-based position of each row in its group.
 
     Rows are ordered by ``order_cols``; the first must be integral.  Rows are
-    numbered within (group, first order value) -- one small partition per
-    value -- and offset by the number of rows with smaller values, which
-    ``running_sums`` computes over a per-value count table split into ranges of
-    ``range_width`` values.
+    numbered within (group, range of ``range_width`` leading values) and offset
+    by the number of rows in earlier ranges, from one count per range.  Choose
+    the width so that a range fits one task.
     """
     order = [order_cols] if isinstance(order_cols, str) else list(order_cols)
-    lead, rest = order[0], order[1:] or order[:1]
-    local = df.withColumn("_local", F.row_number().over(Window.partitionBy(*group_cols, lead).orderBy(*rest)))
-    counts = df.groupBy(*group_cols, lead).agg(F.count(F.lit(1)).alias("_n"))
-    before = running_sums(counts, group_cols, [lead], {"_before": "_n"}, range_width=range_width)
-    return (local.join(before.select(*group_cols, lead, "_before"), group_cols + [lead])
+    ranged = df.withColumn("_range", F.floor(F.col(order[0]) / F.lit(range_width)))
+    keys = [*group_cols, "_range"]
+    earlier = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = (ranged.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+              .select(*keys, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")))
+    return (ranged.withColumn("_local", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+            .join(before, keys)
             .withColumn(out_col, (F.col("_before") + F.col("_local")).cast("bigint"))
-            .drop("_local", "_before"))
+            .drop("_range", "_local", "_before"))
 
 
 def running_sums(df: DataFrame, group_cols: list[str], order_cols: list[str] | str, sums: dict[str, str],

@@ -2,106 +2,96 @@
 
 Range requests, bulk rate rows and booking requests are merged into one
 sequence ordered by change time (rate changes before booking requests at the
-same instant, then seq).  Each created or edited booking is priced by the
-rates standing at its moment: for every night of the stay, the last accepted
-rate change on that (unit, night) before the request, or the stored rates if
-none.  That lookup is an as-of join done as one window per (unit, night) over
-the union of rate changes and the nights being priced, so it scales with the
+same instant, then seq), and each takes its places in it.  Each created or
+edited booking is priced by the rates standing at its moment: for every night
+of the stay, the last accepted rate change on that (unit, night) before the
+request, or the stored rates if none.  That lookup is an as-of join over the
+union of rate changes and the nights being priced, so it scales with the
 number of cells touched, never with pairs of changes and requests; a much
-changed cell is split by time ranges (``previous_in_group``).
+changed cell is split by ranges of places (``previous_in_group``).
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgeflow.functions.dates import ntz_micros
-
 from lodgeflow.operators import booking_changes, rate_changes
-from lodgeflow.operators.ordering import previous_in_group
+from lodgeflow.operators.audit_trail import number_changes
+from lodgeflow.operators.ordering import previous_in_group, running_sums
 from lodgeflow.operators.pricing import rate_days
 
-RANGES, ROWS, BOOKINGS = 0, 1, 2
-
 
 class ReplayResult(NamedTuple):
     bookings: DataFrame
     rates: DataFrame
-    booking_audit: DataFrame
-    rate_audit: DataFrame
+    audit: DataFrame  # of bookings and rates, one trail in time order
     rejects: DataFrame
 
 
-def rate_ops(judged_ranges: DataFrame, judged_rows: DataFrame) -> DataFrame:
-    """All accepted cell operations with their place in the replay order."""
-    ranges = rate_changes.range_cell_ops(judged_ranges).withColumn("rank", F.lit(RANGES))
-    rows = (judged_rows.filter(F.col("verdict") == "ok")
-            .select("unit_id", "rate_date", F.lit("set").alias("op"),
-                    F.round(F.col("rate").cast("decimal(38,10)"), 2).cast("decimal(10,2)").alias("nightly_rate"),
-                    "actor", "changed_at", F.col("seq").alias("ord1"), F.lit(0).alias("ord2"))
-            .withColumn("rank", F.lit(ROWS)))
-    ops = ranges.unionByName(rows)
-    return ops.select("unit_id", "rate_date", "op", "nightly_rate", "actor", "changed_at",
-                      ntz_micros(F.col("changed_at")).alias("ord1"),
-                      F.struct(F.col("rank"), F.col("ord1").alias("seq")).alias("ord2"))
+def in_time_order(judged_ranges: DataFrame, judged_rows: DataFrame,
+                  judged_bookings: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The three request tables with ``before``, the places taken by earlier requests of all three.
+
+    A range request takes one place per cell it touches, any other request one.
+    """
+    sources = [judged_ranges.withColumn("_size", F.coalesce("cells", F.lit(0))),
+               judged_rows.withColumn("_size", F.lit(1)), judged_bookings.withColumn("_size", F.lit(1))]
+    merged = None
+    for rank, df in enumerate(sources):
+        part = df.select(ntz_micros(F.col("changed_at")).alias("_t"), F.lit(rank).alias("_rank"), "seq",
+                         F.col("_size").cast("bigint").alias("_size"))
+        merged = part if merged is None else merged.unionByName(part)
+    # _t is in microseconds: ranges of about 19 hours
+    placed = running_sums(merged, [], ["_t", "_rank", "seq"], {"before": "_size"}, range_width=1 << 36)
+    return tuple(df.drop("_size").join(placed.filter(F.col("_rank") == rank).select("seq", "before"), "seq")
+                 for rank, df in enumerate(sources))
 
 
 def price_at_request_time(judged_bookings: DataFrame, ops: DataFrame, rates: DataFrame) -> DataFrame:
-    """Judged booking requests with ``total_price`` from the rates standing at their time."""
-    cols = [c for c in judged_bookings.columns if c != "seq"]
+    """Judged booking requests with ``total_price`` from the rates standing at their ``place``."""
     priced_kind = (F.col("verdict") == "ok") & F.col("method").isin("POST", "PUT")
-    stay = F.when(priced_kind & (F.col("check_out") > F.col("check_in")),
-                  F.sequence("check_in", F.date_sub("check_out", 1)))
-    nights = judged_bookings.withColumn("night_date", F.explode_outer(stay))
-    # as-of join: changes and nights of one (unit, night) meet in one ordered partition
-    when = F.struct(ntz_micros(F.col("changed_at")).alias("t"), F.lit(BOOKINGS).alias("rank"), F.col("seq").alias("s"))
-    lookups = nights.filter(F.col("night_date").isNotNull()).select(
-        "unit_id", "night_date", when.alias("at"), "seq", F.lit(None).cast("struct<op:string,rate:decimal(10,2)>")
-        .alias("change"))
-    changes = ops.select("unit_id", F.col("rate_date").alias("night_date"),
-                         F.struct(F.col("ord1").alias("t"), F.col("ord2.rank").alias("rank"),
-                                  F.col("ord2.seq").alias("s")).alias("at"),
+    nights = judged_bookings.filter(priced_kind & (F.col("check_out") > F.col("check_in"))).select(
+        "unit_id", F.explode(F.sequence("check_in", F.date_sub("check_out", 1))).alias("night_date"), "place", "seq",
+        F.lit(None).cast("struct<op:string,rate:decimal(10,2)>").alias("change"))
+    changes = ops.select("unit_id", F.col("rate_date").alias("night_date"), "place",
                          F.lit(None).cast("bigint").alias("seq"),
                          F.struct(F.col("op"), F.col("nightly_rate").alias("rate")).alias("change"))
-    merged = lookups.unionByName(changes).select("*", F.col("at.t").alias("_t"), F.col("at.rank").alias("_rank"),
-                                                  F.col("at.s").alias("_s"))
-    standing = (previous_in_group(merged, ["unit_id", "night_date"], ["_t", "_rank", "_s"], "change", "last_change",
-                                  range_width=1 << 36, ignore_nulls=True)
+    standing = (previous_in_group(nights.unionByName(changes), ["unit_id", "night_date"], ["place"], "change",
+                                  "last_change", ignore_nulls=True)
                 .filter(F.col("seq").isNotNull()))
     stored = rate_days(rates).select("unit_id", "night_date", "day_total")
     night_price = (F.when(F.col("last_change").isNull(), F.col("day_total"))
                    .when(F.col("last_change.op") == "set", F.col("last_change.rate")))
     per_request = (standing.join(stored, ["unit_id", "night_date"], "left")
                    .groupBy("seq").agg(F.sum(night_price).alias("auto_price")))
-    price = (F.when(~priced_kind, F.lit(None))
-             .when(F.col("is_admin") & F.col("override_price").isNotNull(), F.col("override_price"))
-             .otherwise(F.col("auto_price")))
-    base = judged_bookings.select("seq", *cols)
-    return (base.join(per_request, "seq", "left")
-            .withColumn("total_price", price.cast("decimal(10,2)")).drop("auto_price"))
+    return booking_changes.settle_price(judged_bookings.join(per_request, "seq", "left"))
 
 
 def interleaved_change_replay(bookings: DataFrame, rates: DataFrame, judged_bookings: DataFrame,
                               judged_ranges: DataFrame, judged_rows: DataFrame, batch_id: str,
-                              audit_log: DataFrame | None = None) -> ReplayResult:
-    """Replay all three request streams; returns both tables, their audit rows and rejects."""
-    ops = rate_ops(judged_ranges, judged_rows)
-    priced = price_at_request_time(judged_bookings, ops, rates)
-    booked = booking_changes.apply_booking_requests(bookings, judged_bookings, None, batch_id,
-                                                    audit_log=audit_log, priced=priced)
-    new_rates, rate_audit = rate_changes.apply_cell_ops(rates, ops, audit_base=rate_changes.max_audit_id(audit_log),
-                                                        range_width=1 << 36)
-    # both trails number their rows from the same id on: one takes the even places and one the odd
-    top = rate_changes.max_audit_id(audit_log) if audit_log is not None else F.lit(0)
-    booking_audit, rate_audit = (audit.withColumn("audit_id", 2 * F.col("audit_id") - top - place)
-                                 for place, audit in enumerate((booked.audit, rate_audit)))
-    rejects = (booked.rejects.withColumn("source", F.lit("booking_requests"))
-               .select("source", "seq", "reason")
+                              audit_log: DataFrame | None = None, materialize=None) -> ReplayResult:
+    """Replay all three request streams; returns both tables, their audit rows and rejects.
+
+    ``materialize`` (e.g. ``session.cut_lineage``) is applied to what several outputs read: the
+    rate operations and the priced booking requests.
+    """
+    ranges, rows, booked = in_time_order(judged_ranges, judged_rows, judged_bookings)
+    rows, booked = (df.withColumn("place", F.col("before") + 1) for df in (rows, booked))
+    ops = rate_changes.range_cell_ops(ranges, "before").unionByName(rate_changes.row_cell_ops(rows, "place"))
+    if materialize is not None:
+        ops = materialize(ops)
+    result = booking_changes.apply_booking_requests(bookings, booked, None, batch_id,
+                                                    priced=price_at_request_time(booked, ops, rates),
+                                                    materialize=materialize)
+    new_rates, rate_trail = rate_changes.apply_cell_ops(rates, ops)
+    audit = number_changes(result.changes.drop("seq").unionByName(rate_trail), audit_log)
+    rejects = (result.rejects.select(F.lit("booking_requests").alias("source"), "seq", "reason")
                .unionByName(judged_ranges.filter(F.col("verdict") != "ok")
                             .select(F.lit("range_requests").alias("source"), "seq", F.col("verdict").alias("reason")))
                .unionByName(judged_rows.filter(F.col("verdict") != "ok")
                             .select(F.lit("rate_rows").alias("source"), "seq", F.col("verdict").alias("reason"))))
-    return ReplayResult(booked.bookings, new_rates, booking_audit, rate_audit, rejects)
+    return ReplayResult(result.bookings, new_rates, audit, rejects)

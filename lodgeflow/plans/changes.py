@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgeflow.operators import booking_changes, rate_changes, replay, verdicts
+from lodgeflow.operators.audit_trail import append_changes
 from lodgeflow.plans.commit import committed_table, write_together
 from lodgeflow.session import cut_lineage
 from lodgeflow.sources.tables import read_table
@@ -26,21 +27,22 @@ def _maybe(materialize, df: DataFrame) -> DataFrame:
     return materialize(df) if materialize is not None else df
 
 
-def import_rate_rows_result(spark: SparkSession, base_dir: str,
-                            materialize=None) -> rate_changes.RateChangeResult:
+def import_rate_rows_result(spark: SparkSession, base_dir: str, materialize=None,
+                            with_row_num: bool = True) -> rate_changes.RateChangeResult:
     """The import's new table, audit rows and rejects.  ``materialize`` (e.g.
     ``session.cut_lineage``) is applied to the judged rows when several of the
-    outputs will be computed, so the judging runs once."""
+    outputs will be computed, so the judging runs once.  Only the rejects need
+    ``with_row_num``."""
     rates, rows, units, actors, log = _t(spark, base_dir, "rates", "rate_rows", "rental_units", "actors",
                                          "audit_log")
-    judged = _maybe(materialize, verdicts.judge_rate_rows(rows, actors, units))
+    judged = _maybe(materialize, verdicts.judge_rate_rows(rows, actors, units, with_row_num=with_row_num))
     return rate_changes.import_rate_rows(rates, judged, audit_log=log)
 
 
 def import_rate_rows(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
     """Bulk rate rows applied batch by batch; returns the rates table after the import."""
     if run_dir is None:
-        return import_rate_rows_result(spark, base_dir).rates
+        return import_rate_rows_result(spark, base_dir, with_row_num=False).rates
     if (done := committed_table(spark, run_dir, "rates")) is not None:
         return done
     result = import_rate_rows_result(spark, base_dir, materialize=cut_lineage)
@@ -74,7 +76,7 @@ def apply_booking_requests_result(spark: SparkSession, base_dir: str, batch_id:
                                   materialize=None) -> booking_changes.BookingChangeResult:
     bookings, reqs, units, rates, actors, log = _t(spark, base_dir, "bookings", "booking_requests",
                                                    "rental_units", "rates", "actors", "audit_log")
-    judged = _maybe(materialize, verdicts.judge_booking_requests(reqs, actors, units))
+    judged = verdicts.judge_booking_requests(reqs, actors, units)
     return booking_changes.apply_booking_requests(bookings, judged, rates, batch_id, audit_log=log,
                                                   materialize=materialize)
 
@@ -87,7 +89,7 @@ def apply_booking_requests(spark: SparkSession, base_dir: str, run_dir: str | No
     if (done := committed_table(spark, run_dir, "bookings")) is not None:
         return done
     result = apply_booking_requests_result(spark, base_dir, batch_id, materialize=cut_lineage)
-    return write_together(spark, run_dir, {"bookings": result.bookings, "audit": result.audit.drop("seq"),
+    return write_together(spark, run_dir, {"bookings": result.bookings, "audit": result.audit,
                                            "rejects": result.rejects})["bookings"]
 
 
@@ -100,14 +102,14 @@ def interleaved_change_replay_result(spark: SparkSession, base_dir: str,
     judged_ranges = cut_lineage(verdicts.judge_range_requests(ranges, actors, units))
     judged_rows = cut_lineage(verdicts.judge_rate_rows(rows, actors, units))
     return replay.interleaved_change_replay(bookings, rates, judged_bookings, judged_ranges, judged_rows, batch_id,
-                                            audit_log=log)
+                                            audit_log=log, materialize=cut_lineage)
 
 
 def interleaved_change_replay(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
     """Rate ranges, bulk rate rows and booking requests replayed in time order; returns the bookings.
 
     Each booking is priced by the rates standing at its moment.  With
-    ``run_dir`` both new tables, both audit trails and the rejects are written together.
+    ``run_dir`` both new tables, their audit rows and the rejects are written together.
     """
     if run_dir is not None and (done := committed_table(spark, run_dir, "bookings")) is not None:
         return done
@@ -115,8 +117,7 @@ def interleaved_change_replay(spark: SparkSession, base_dir: str, run_dir: str |
     if run_dir is None:
         return result.bookings
     written = write_together(spark, run_dir, {
-        "bookings": result.bookings, "rates": result.rates, "booking_audit": result.booking_audit.drop("seq"),
-        "rate_audit": result.rate_audit, "rejects": result.rejects})
+        "bookings": result.bookings, "rates": result.rates, "audit": result.audit, "rejects": result.rejects})
     return written["bookings"]
 
 
@@ -134,5 +135,5 @@ def changes_authorize(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def audit_append(spark: SparkSession, base_dir: str) -> DataFrame:
     """The audit log with the bulk rate import's audit rows appended."""
-    log = read_table(spark, base_dir, "audit_log")
-    return log.unionByName(import_rate_rows_result(spark, base_dir).audit)
+    imported = import_rate_rows_result(spark, base_dir, with_row_num=False)
+    return append_changes(read_table(spark, base_dir, "audit_log"), imported.changes)
