@@ -5,8 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lodgeflow.operators import audit, verdicts
+from lodgeflow.operators import audit, audit_repair, erasure, verdicts
+from lodgeflow.operators.audit_trail import append_changes
+from lodgeflow.operators.ordering import position_in_group
+from lodgeflow.plans.commit import committed_table, write_together
+from lodgeflow.session import cut_lineage
 from lodgeflow.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.datetime(2026, 12, 31, 23, 59, 59)
@@ -61,3 +66,37 @@ def audit_rate_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def audit_chain_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
     return audit.audit_chain_breaks(*_t(spark, base_dir, "audit_log"))
+
+
+def repair_audit_log(spark: SparkSession, base_dir: str, run_dir: str | None = None,
+                     changed_by: str = "audit-repair", changed_at: dt.datetime | None = None) -> DataFrame:
+    """The change rows missing from the audit log, so that its last states match the stored tables.
+
+    With ``run_dir`` the log with these rows behind it is written there too, once; they are dated
+    ``changed_at``, by default the log's latest time, and so are its last changes.
+    """
+    log, bookings, rates = _t(spark, base_dir, "audit_log", "bookings", "rates")
+    if run_dir is None:
+        return audit_repair.missing_changes(log, bookings, rates)
+    if (done := committed_table(spark, run_dir, "missing")) is not None:
+        return done
+    missing = cut_lineage(audit_repair.missing_changes(log, bookings, rates))
+    latest = F.lit(changed_at).cast("timestamp_ntz") if changed_at else log.select(F.max("changed_at")).scalar()
+    hashed = missing.withColumn("_h", F.xxhash64("entity_type", "entity_id"))
+    placed = position_in_group(hashed, [], ["_h", "entity_type", "entity_id"], "change_no", range_width=1 << 50)
+    rows = placed.drop("_h").withColumn("changed_by", F.lit(changed_by)).withColumn("changed_at", latest)
+    return write_together(spark, run_dir, {"missing": missing, "audit_log": append_changes(log, rows)})["missing"]
+
+
+def erase_guest_data(spark: SparkSession, base_dir: str, run_dir: str | None = None,
+                     cutoff: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """The audit log without the guests of stays that ended before ``cutoff``, payloads as maps.
+
+    With ``run_dir`` the erased bookings and the erased log, payloads as JSON text, are written together.
+    """
+    log, bookings = _t(spark, base_dir, "audit_log", "bookings")
+    erased = erasure.erase_guest_data(bookings, log, cutoff)
+    if run_dir is None:
+        return erasure.with_payload_maps(erased.audit_log)
+    written = write_together(spark, run_dir, {"bookings": erased.bookings, "audit_log": erased.audit_log})
+    return erasure.with_payload_maps(written["audit_log"])

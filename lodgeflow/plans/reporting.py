@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgeflow.operators import reports, stays
+from lodgeflow.operators import pace, reports, stays
 from lodgeflow.session import cut_lineage
 from lodgeflow.sources.tables import read_table
 
@@ -93,3 +93,8 @@ def revenue_by_unit_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact prorated revenue per unit and month (a stay across a month end feeds both)."""
     t = reports.unit_month_report_table(*_bu(spark, base_dir))
     return t.select("property_id", "unit_id", "year", "month", "revenue")
+
+
+def booking_pace(spark: SparkSession, base_dir: str, as_of: dt.date = dt.date(2025, 7, 1)) -> DataFrame:
+    """Nights and revenue on the books per property for the next 12 months, next to a year earlier."""
+    return pace.booking_pace(*_bu(spark, base_dir), as_of)

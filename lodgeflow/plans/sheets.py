@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lodgeflow.operators import rate_sheets
 from lodgeflow.plans.commit import write_together
 from lodgeflow.session import cut_lineage
-from lodgeflow.sources.rate_sheets import parse_sheet_lines
+from lodgeflow.sources.rate_sheets import lines_from_table, parse_sheet_lines
 from lodgeflow.sources.tables import read_table
 
 
@@ -25,7 +25,7 @@ def sheet_import_from_lines(spark: SparkSession, base_dir: str, lines: DataFrame
 
 
 def import_rate_sheets_result(spark: SparkSession, base_dir: str) -> rate_sheets.SheetImportResult:
-    return sheet_import_from_lines(spark, base_dir, read_table(spark, base_dir, "sheet_lines"))
+    return sheet_import_from_lines(spark, base_dir, lines_from_table(read_table(spark, base_dir, "sheet_lines")))
 
 
 def import_rate_sheets(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:

@@ -135,3 +135,29 @@ def test_audit_append_keeps_the_log(spark, sf_small):
     assert appended.join(log, "audit_id", "left_anti").count() == \
         changes.import_rate_rows_result(spark, sf_small).audit.count()
     assert appended.select("audit_id").distinct().count() == appended.count()
+
+
+def test_oversized_total_is_refused_alone(spark):
+    day = dt.date(2026, 2, 27)
+    dear = rows.rates(spark, [(9, 3, day + dt.timedelta(1), Decimal("99999999.00"), "a", T)])
+    schema = ("seq bigint, method string, actor string, changed_at timestamp_ntz, booking_id string, unit_id bigint, "
+              "check_in date, check_out date, override_price decimal(10,2), first_name string, last_name string, "
+              "email string, phone string, birth_month string, birth_year smallint")
+    post = ("POST", "staff@x.test", T, None, 3, day)
+    reqs = spark.createDataFrame([(n, *post, day + dt.timedelta(n), None, f"G{n}", *[None] * 5) for n in (1, 2)], schema)
+    res = booking_changes.apply_booking_requests(
+        rows.bookings(spark), verdicts.judge_booking_requests(reqs, _actors(spark), rows.units(spark)), dear, "t")
+    assert [(r.seq, r.reason) for r in res.rejects.collect()] == [(2, "price too large")]
+    assert [r.total_price for r in res.bookings.filter("first_name LIKE 'G%'").collect()] == [Decimal("90.50")]
+
+
+def test_cells_stored_twice_shrink_to_the_newest_row(spark):
+    twice = rows.rates(spark, [(9, 2, dt.date(2026, 2, 10), Decimal("8.00"), "a", T)])
+    judged = verdicts.judge_range_requests(spark.createDataFrame([], RANGE_SCHEMA), _actors(spark), rows.units(spark))
+    kept = rate_changes.apply_rate_ranges(twice, judged).rates.filter("unit_id = 2").collect()
+    assert [r.rate_id for r in kept] == [9]
+
+
+def test_replay_numbers_one_trail(spark, sf_small):
+    audit = changes.interleaved_change_replay_result(spark, sf_small).audit.select("audit_id", "entity_type").collect()
+    assert len({r.audit_id for r in audit}) == len(audit) and len({r.entity_type for r in audit}) == 2
