@@ -3,8 +3,8 @@
 All monthly figures come from ``stay_months``: a stay is cut into the calendar
 months it touches, each piece carrying its night count and its exact share of
 the price.  The aggregate is partial per task before the shuffle (one row per
-unit-month per task), then joined to the small unit table, so the shuffle is
-bounded by units x months rather than by bookings or nights.
+unit-month per task), then joined to the small unit table.  Counting repeated
+bookings once takes a shuffle of the live bookings before that.
 """
 
 from __future__ import annotations
