@@ -1,13 +1,16 @@
 """Toxicity scores from restored text.
 
 Disguised words are first restored (``deobfuscation``).  What is toxic is then learnt from labelled
-documents as a short list of words and word beginnings: each one added explains the most toxic
-documents that none before it does, so that words which merely keep toxic ones company stay out.
+documents as a short list of signs: words, word beginnings, and beginnings that several words of a
+text share.  Each one added explains the most toxic documents that are not explained well enough by those
+before it, so that words which merely keep toxic ones company stay out.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterable
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +22,16 @@ from lodgeflow.llm.deobfuscation import Readings
 
 # Labelled documents to learn from at most, picked by the hash of their id.
 MOST_LABELLED = 30_000
-# A sign must occur in so many toxic documents, and explain so many that no earlier one does.
+# A sign must occur in so many toxic documents, and explain so many that still need it.
 LEAST_SUPPORT, LEAST_GAIN = 4, 3
+# A toxic document is explained by so many of its words, so that no toxic word hides behind a more common one.
+WORDS_TO_EXPLAIN = 3
+# After the first word only signs count that clean documents hold so rarely, as a share of the toxic ones.
+MOST_CLEAN = 0.01
+# How many signs may, on average, look as telling as a learnt one by chance alone.
+BY_CHANCE = 0.01
+# Documents holding a sign must be toxic with at least this chance, so that clean ones are left alone.
+LEAST_CHANCE = 0.75
 BEGINNINGS = (4, 5, 6, 7, 8)
 # A sign's share of toxic documents is drawn toward the overall share as if seen so many times more.
 PRIOR_DOCS = 2.0
@@ -31,6 +42,19 @@ def signs(word: str) -> list[str]:
     return [word, *(word[:n] + "*" for n in BEGINNINGS if len(word) > n)]
 
 
+def signs_by_word(words: Iterable[str]) -> list[list[str]]:
+    """The signs of each different word; a beginning that it shares with another counts with two stars too."""
+    found = [signs(w) for w in words]
+    times = Counter(s for of_word in found for s in of_word[1:])
+    return [of_word + [s + "*" for s in of_word[1:] if times[s] > 1] for of_word in found]
+
+
+def evidence(n_toxic: int, n_clean: int, share: float) -> float:
+    """How unlikely (as a negative logarithm) so many toxic documents are where ``share`` of all are toxic."""
+    n = n_toxic + n_clean
+    return sum(k * log(k / (n * p)) for k, p in ((n_toxic, share), (n_clean, 1 - share)) if k)
+
+
 def sign_counts(texts: DataFrame, costs: np.ndarray, only: set[str] | None = None) -> DataFrame:
     """In how many of the texts each sign occurs, counting those in ``only`` if given."""
     shared = texts.sparkSession.sparkContext.broadcast(only)
@@ -39,7 +63,7 @@ def sign_counts(texts: DataFrame, costs: np.ndarray, only: set[str] | None = Non
         readings, wanted, counts = Readings(costs), shared.value, Counter()
         for batch in batches:
             for text in batch.column(0):
-                found = {s for w in readings.of_text(text.as_py()) for s in signs(w)}
+                found = {s for of_word in signs_by_word(readings.of_text(text.as_py())) for s in of_word}
                 counts.update(found if wanted is None else found & wanted)
         yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(counts.values(), pa.int64())],
                                          names=["sign", "n"])
@@ -67,24 +91,42 @@ def learn_signs(docs: DataFrame, labels: DataFrame, costs: np.ndarray, id_col: s
     often = {r["sign"]: r["n"] for r in sign_counts(toxic, costs).filter(F.col("n") >= LEAST_SUPPORT).collect()}
     in_clean = {r["sign"]: r["n"] for r in sign_counts(clean, costs, set(often)).collect()}
     chance = {s: (n + PRIOR_DOCS * share) / (n + in_clean.get(s, 0) + PRIOR_DOCS) for s, n in often.items()}
-    telling = {s for s, p in chance.items() if p > 0.5}
+    least = log(len(often) / BY_CHANCE) if often else 0.0
+    telling = {s for s, p in chance.items()
+               if p >= LEAST_CHANCE and evidence(often[s], in_clean.get(s, 0), share) > least}
+    pure = {s for s in telling if in_clean.get(s, 0) <= MOST_CLEAN * often[s]}
 
     def start():
         readings = Readings(costs)
-        return lambda text: ("\n".join({s for w in readings.of_text(text) for s in signs(w)} & telling),)
 
-    open_docs = [set(r["found"].split("\n")) for r in map_texts(toxic, [], "text", {"found": "string"}, start).collect()]
-    learnt = {}
-    while open_docs:
-        gains = Counter(s for found in open_docs for s in found if s)
+        def of_text(text: str) -> tuple:
+            found = ([s for s in of_word if s in telling] for of_word in signs_by_word(readings.of_text(text)))
+            return ("\n".join(" ".join(of_word) for of_word in found if of_word),)
+
+        return of_text
+
+    # per toxic document, the telling signs of each of its words, and how many words are still to be explained
+    open_docs = [([set(of_word.split(" ")) for of_word in r["found"].split("\n") if of_word], WORDS_TO_EXPLAIN)
+                 for r in map_texts(toxic, [], "text", {"found": "string"}, start).collect()]
+    n_bare = sum(not words for words, _ in open_docs)
+    learnt: dict[str, float] = {}
+    while True:
+        gains = Counter(s for words, _ in open_docs for s in set().union(*words))
         if not gains:
             break
         sign = max(gains, key=lambda s: (gains[s] * (2 * chance[s] - 1), chance[s], s))
         if gains[sign] < LEAST_GAIN:
             break
         learnt[sign] = chance[sign]
-        open_docs = [found for found in open_docs if sign not in found]
-    learnt[""] = min(0.49, len(open_docs) / max(1, len(open_docs) + n_all - n_toxic))
+        still_open = []
+        for words, left in open_docs:
+            others = [w for w in words if sign not in w]
+            if len(others) < len(words):
+                others, left = [w & pure for w in others if w & pure], left - 1
+            if others and left:
+                still_open.append((others, left))
+        open_docs = still_open
+    learnt[""] = min(0.49, n_bare / max(1, n_bare + n_all - n_toxic))
     return learnt
 
 
@@ -96,20 +138,28 @@ def score_toxicity(docs: DataFrame, learnt: dict[str, float], costs: np.ndarray,
     """
     def start():
         readings, none = Readings(costs), learnt.get("", 0.0)
-        weights: dict[str, float] = {}
+        weights: dict[str, tuple[float, list[str]]] = {}
 
-        def weight(word: str) -> float:
+        def weight(word: str) -> tuple[float, list[str]]:
+            """The chance by the word alone, and its beginnings that count once another word shares them."""
             if word not in weights:
                 if len(weights) > 500_000:
                     weights.clear()
-                weights[word] = max((learnt.get(s, 0.0) for s in signs(word)), default=0.0)
+                of_word = signs(word)
+                weights[word] = (max(learnt.get(s, 0.0) for s in of_word),
+                                 [s + "*" for s in of_word[1:] if s + "*" in learnt])
             return weights[word]
 
         def of_text(text: str | None) -> tuple:
-            clean = 1 - none
-            for p in map(weight, readings.of_text(text)):
+            clean, shared = 1 - none, Counter()
+            for p, beginnings in map(weight, readings.of_text(text)):
                 if p:
                     clean *= 1 - p
+                if beginnings:
+                    shared.update(beginnings)
+            for sign, times in shared.items():
+                if times > 1:
+                    clean *= 1 - learnt[sign]
             return 1 - clean, int(1 - clean >= 0.5)
 
         return of_text

@@ -42,3 +42,21 @@ def test_odd_texts(spark, taught):
     assert np.isfinite(deobfuscation.character_model(empty)).all()
     assert toxicity.learn_signs(empty, labels, costs) == {"": 0.0}
     assert toxicity.score_toxicity(empty, learnt, costs).count() == 0
+
+
+def test_families_of_words_and_rarer_slurs_are_learnt(spark):
+    # Made-up words: clean texts hold one of a family at times, toxic ones two; "zwackel" keeps company with "grumpok".
+    family = [f"brontifex{end}" for end in ("a", "ol", "ums", "ite", "orn", "ek")]
+    texts, toxic = [], []
+    for k in range(400):
+        extra = {0: f"{family[k // 4 % 6]} {family[(k // 4 + 1) % 6]}", 1: family[k // 4 % 6],
+                 2: "grumpok zwackel" if k % 12 == 2 else "grumpok"}.get(k % 4 if k % 8 < 4 else 3, "")
+        texts.append(f"{prose(40, k)} {extra} {prose(40, 1000 + k)}")
+        toxic.append(int(k % 8 in (0, 2)))
+    frame = docs(spark, texts)
+    labels = spark.createDataFrame(list(enumerate(toxic)), "doc_id long, toxic int")
+    costs = deobfuscation.character_model(frame)
+    learnt = toxicity.learn_signs(frame, labels, costs)
+    asked = {"brontifexa brontifexek": 1, "brontifexa": 0, "zwackel": 1, "": 0}
+    rows = toxicity.score_toxicity(docs(spark, [f"{prose(30, 7)} {x} {prose(30, 8)}" for x in asked]), learnt, costs)
+    assert [r["predicted"] for r in rows.orderBy("doc_id").collect()] == list(asked.values())
