@@ -26,7 +26,11 @@ DROP_DOUBLE, DROP_MORE, KEEP_MORE = 3.0, 0.0, 6.0
 SYMBOLS = 27  # a to z, and one for everything else
 CODES = np.array([b - 96 if 97 <= b <= 122 else 0 for b in range(256)], np.int64)
 
-EDGES = re.compile(r"^[\"'«»„“”‘’(\[{<¿¡.,;:*#%&-]+|[\"'«»„“”‘’)\]}>.,;:?!*#%&$|-]+$")
+# What is cut off a word's start and end: first every sign, then only what stands for no letter there.  An exclamation
+# mark counts both ways on its own, since it often follows a word that ends in another such sign.
+STARTS = [re.compile(rf"^[\"'«»„“”‘’{letters}\[{{<¿¡.,;:*#%&-]+") for letters in ("(", "")]
+ENDS = [re.compile(rf"[\"'«»„“”‘’)\]}}>.,;:?{letters}*#%&-]+$") for letters in ("!$|", "!", "")]
+EDGE_LETTERS = re.compile(r"[(!$|]")
 HELD = re.compile(r"(.)\1\1")
 SPACED = re.compile(r"(?<!\S)\S(?:[ \t]\S){2,}(?!\S)")
 
@@ -59,9 +63,13 @@ def character_model(texts: DataFrame, text_col: str = "text") -> np.ndarray:
 
 
 def restore(word: str, costs: list) -> str:
-    """The likeliest reading of ``word``, in lower case; it may hold spaces where signs were word breaks."""
+    """The likeliest reading of ``word``, in lower case; it may hold spaces where signs were word breaks.
+
+    The signs that ``trimmed`` leaves on at an edge are letters there.
+    """
     states = {(0, 0): (0.0, "")}
     run = 0
+    inner = [k for k, char in enumerate(word) if char.isalnum()] or [0]
     for k, char in enumerate(word):
         run = run + 1 if k and char == word[k - 1] else 1
         if char.isalpha():
@@ -70,6 +78,9 @@ def restore(word: str, costs: list) -> str:
                 options.append(("", DROP_DOUBLE if run == 2 and word[k + 1:k + 2] != char else DROP_MORE))
         elif char == " ":
             options = [("", 0.0), (" ", AS_BREAK)]
+        elif char == "(" and k < inner[0] or char in "!$|" and k > inner[-1]:
+            options = [(c, AS_LETTER if run < 3 else KEEP_MORE) for c in LOOKALIKES[char]]
+            options += [("", DROP_MORE)] if run > 2 else []
         else:
             letters = LOOKALIKES.get(char, "")
             options = [(c, AS_LETTER) for c in letters]
@@ -88,26 +99,49 @@ def restore(word: str, costs: list) -> str:
     return min((cost + costs[a][b][0], text) for (a, b), (cost, text) in states.items())[1]
 
 
+def trimmed(word: str) -> list[str]:
+    """``word`` without the signs around it, then with those that may be letters still on."""
+    if not EDGE_LETTERS.search(word):
+        return [ENDS[0].sub("", STARTS[0].sub("", word))]
+    return list(dict.fromkeys(end.sub("", start.sub("", word)) for start in STARTS for end in ENDS))
+
+
 class Readings(dict):
-    """From a lower-case word to the tuple of words it reads as."""
+    """From a lower-case word to the words it reads as; ``others`` has what else it may read as."""
 
     def __init__(self, costs: np.ndarray, most: int = 300_000):
         super().__init__()
         self.costs, self.most = costs.tolist(), most
+        self.others: dict[str, set[str]] = {}
 
     def __missing__(self, word: str) -> tuple[str, ...]:
-        core = EDGES.sub("", word)
-        if not core.isalpha() or HELD.search(core):
-            core = restore(core, self.costs) if any(map(str.isalpha, core)) else ""
-        found = tuple(core.split())
-        if len(self) >= self.most:
-            self.clear()
-        self[word] = found
+        core, *wider = trimmed(word)
+        if not any(map(str.isalpha, core)):
+            core, wider = "", []
+        elif not core.isalpha() or HELD.search(core):
+            core = restore(core, self.costs)
+        self[word] = found = tuple(core.split())
+        others = {w for x in wider for w in restore(x, self.costs).split()}.difference(found)
+        if others:
+            self.others[word] = others
         return found
 
-    def of_text(self, text: str | None) -> set[str]:
-        """The different words of a text after restoring, letters set apart read together too."""
+    def of_text(self, text: str | None) -> dict[str, str]:
+        """The different words of a text after restoring, letters set apart read together too.
+
+        The value of a further reading is the word it is a reading of, so that both can count as one; others have
+        themselves.
+        """
+        if len(self) > self.most:
+            self.clear()
+            self.others.clear()
         text = (text or "").lower()
         words = set(text.split())
         words.update(SPACED.findall(text))
-        return {w for word in words for w in self[word]}
+        found = {w: w for word in words for w in self[word]}
+        further: dict[str, str] = {}
+        for word in words & self.others.keys():
+            main = min(self[word], default="")
+            for w in self.others[word]:
+                further[w] = min(main or w, further.get(w, main or w))
+        return further | found if further else found

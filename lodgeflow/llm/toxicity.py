@@ -9,7 +9,6 @@ before it, so that words which merely keep toxic ones company stay out.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable
 from math import log
 
 import numpy as np
@@ -42,11 +41,13 @@ def signs(word: str) -> list[str]:
     return [word, *(word[:n] + "*" for n in BEGINNINGS if len(word) > n)]
 
 
-def signs_by_word(words: Iterable[str]) -> list[list[str]]:
-    """The signs of each different word; a beginning that it shares with another counts with two stars too."""
-    found = [signs(w) for w in words]
-    times = Counter(s for of_word in found for s in of_word[1:])
-    return [of_word + [s + "*" for s in of_word[1:] if times[s] > 1] for of_word in found]
+def signs_by_word(words: dict[str, str]) -> list[set[str]]:
+    """The signs of each different word, from its readings; a beginning shared with another counts with two stars too."""
+    found: dict[str, set[str]] = {}
+    for reading, word in words.items():
+        found.setdefault(word, set()).update(signs(reading))
+    times = Counter(s for of_word in found.values() for s in of_word if s[-1] == "*")
+    return [of_word | {s + "*" for s in of_word if times[s] > 1} for of_word in found.values()]
 
 
 def evidence(n_toxic: int, n_clean: int, share: float) -> float:
@@ -151,14 +152,17 @@ def score_toxicity(docs: DataFrame, learnt: dict[str, float], costs: np.ndarray,
             return weights[word]
 
         def of_text(text: str | None) -> tuple:
-            clean, shared = 1 - none, Counter()
-            for p, beginnings in map(weight, readings.of_text(text)):
+            clean, chances, shared = 1 - none, {}, {}
+            for reading, word in readings.of_text(text).items():
+                p, beginnings = weight(reading)
                 if p:
-                    clean *= 1 - p
-                if beginnings:
-                    shared.update(beginnings)
-            for sign, times in shared.items():
-                if times > 1:
+                    chances[word] = max(p, chances.get(word, 0.0))
+                for sign in beginnings:
+                    shared.setdefault(sign, set()).add(word)
+            for word in sorted(chances):
+                clean *= 1 - chances[word]
+            for sign in sorted(shared):
+                if len(shared[sign]) > 1:
                     clean *= 1 - learnt[sign]
             return 1 - clean, int(1 - clean >= 0.5)
 

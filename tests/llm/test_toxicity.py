@@ -33,6 +33,18 @@ def test_disguised_words_are_restored(spark, taught):
     assert [DISGUISED[r["doc_id"]] for r in rows if not r["predicted"]] == []
 
 
+def test_signs_at_the_edges_may_be_letters(spark):
+    # Made-up slurs that begin or end with letters for which signs can stand.
+    costs = deobfuscation.character_model(docs(spark, [f"cravilos velgross {prose(30, k)}" for k in range(50)]))
+    readings = deobfuscation.Readings(costs)
+    asked = {"(ravilos": "cravilos", "velgro$$": "velgross", "(velgro$$!)": "velgross", "velgross$$$": "velgross",
+             "(cravilos)": "cravilos"}
+    assert [word for word, meant in asked.items() if meant not in readings.of_text(word)] == []
+    # however many readings it has, a word shares no beginning with itself
+    found = toxicity.signs_by_word(readings.of_text("velgross velgross$$$ velgross!"))
+    assert len(found) == 1 and not any(s.endswith("**") for s in found[0])
+
+
 def test_odd_texts(spark, taught):
     _, labels, costs, learnt = taught
     rows = {r["doc_id"]: r for r in toxicity.score_toxicity(docs(spark, odd_texts()), learnt, costs).collect()}
