@@ -2,8 +2,9 @@
 
 A disguised word is read as a lattice: a digit or sign may stand for a letter or be a separator, a
 letter held down may stand once, and letters set apart may belong together.  The Viterbi path through
-the lattice under a character trigram model is the restored text.  A word of plain letters has a
-single path and is returned as it is.
+the lattice under a character trigram model is the restored text.  A word of plain letters, none of
+them doubled, has a single path and is returned as it is; one with a doubled letter is kept as it is
+written beside what it is restored to.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ CODES = np.array([b - 96 if 97 <= b <= 122 else 0 for b in range(256)], np.int64
 STARTS = [re.compile(rf"^[\"'«»„“”‘’{letters}\[{{<¿¡.,;:*#%&-]+") for letters in ("(", "")]
 ENDS = [re.compile(rf"[\"'«»„“”‘’)\]}}>.,;:?{letters}*#%&-]+$") for letters in ("!$|", "!", "")]
 EDGE_LETTERS = re.compile(r"[(!$|]")
-HELD = re.compile(r"(.)\1\1")
+DOUBLED, HELD = re.compile(r"(.)\1"), re.compile(r"(.)\1\1")
 SPACED = re.compile(r"(?<!\S)\S(?:[ \t]\S){2,}(?!\S)")
 
 
@@ -118,10 +119,14 @@ class Readings(dict):
         core, *wider = trimmed(word)
         if not any(map(str.isalpha, core)):
             core, wider = "", []
-        elif not core.isalpha() or HELD.search(core):
+        written = core
+        if not core.isalpha() or DOUBLED.search(core):
             core = restore(core, self.costs)
         self[word] = found = tuple(core.split())
-        others = {w for x in wider for w in restore(x, self.costs).split()}.difference(found)
+        others = {w for x in wider for w in restore(x, self.costs).split()}
+        if written.isalpha() and not HELD.search(written):
+            others.add(written)
+        others.difference_update(found)
         if others:
             self.others[word] = others
         return found

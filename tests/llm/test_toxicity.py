@@ -45,6 +45,14 @@ def test_signs_at_the_edges_may_be_letters(spark):
     assert len(found) == 1 and not any(s.endswith("**") for s in found[0])
 
 
+def test_doubled_letters_are_read_both_ways(taught):
+    readings = deobfuscation.Readings(taught[2])
+    # made-up slurs with a letter doubled
+    for disguised, meant in {"gruumpok": "grumpok", "vvilster": "vilster", "vilsterr,": "vilster"}.items():
+        assert readings.of_text(disguised) == {meant: meant, disguised.strip(","): meant}
+    assert readings.of_text("grumpok") == {"grumpok": "grumpok"}
+
+
 def test_odd_texts(spark, taught):
     _, labels, costs, learnt = taught
     rows = {r["doc_id"]: r for r in toxicity.score_toxicity(docs(spark, odd_texts()), learnt, costs).collect()}
