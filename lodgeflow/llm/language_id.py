@@ -11,15 +11,18 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgeflow.llm.common import map_texts
+from lodgeflow.llm.common import map_texts, stored
 
 # Bounds of the learnt sample: texts taken per language, and dictionary bytes made of them.
 SAMPLE_TEXTS = 800
 DICTIONARY_BYTES = 256 * 1024
+# A text that is longer than its share of the dictionary gives stretches from so many places, its start and end included.
+PLACES = 4
 # Texts are encoded in pieces, so that the dictionary helps all along a long text.
 PIECE_BYTES = 8192
 # The runner-up must need at least this share more bytes for an answer to be accepted.
@@ -36,25 +39,56 @@ def normalised(text: str) -> bytes:
     return b" ".join(text.lower().encode("utf-8", "replace").translate(LETTERS_ONLY).split())
 
 
+def fair_share(sizes: list[int], budget: int) -> int:
+    """The most bytes each text may give so that all fit the budget; what short texts leave goes to the longer ones."""
+    for k, size in enumerate(sorted(sizes)):
+        share = budget // (len(sizes) - k)
+        if size > share:
+            return share
+        budget -= size
+    return max(sizes, default=0)
+
+
+def stretches(data: bytes, share: int, places: int = PLACES) -> bytes:
+    """``data``, or evenly spread stretches of it that take ``share`` bytes with the spaces between them."""
+    if len(data) <= share:
+        return data
+    width = (share + 1) // places - 1
+    starts = [k * (len(data) - width) // (places - 1) for k in range(places)]
+    return b" ".join(data[at:at + width] for at in starts)
+
+
 def learn_dictionaries(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
                        sample_texts: int = SAMPLE_TEXTS, dictionary_bytes: int = DICTIONARY_BYTES) -> dict[str, bytes]:
     """A raw-content dictionary per language, from at most ``sample_texts`` of its texts.
 
-    The texts are picked by their hash, so the same rows give the same dictionaries.  Each text
-    gives an equal share of the dictionary at most.  Rows without text or language teach nothing.
+    The texts are picked by their hash, so the same rows give the same dictionaries.  They share
+    the dictionary fairly, so that few texts fill it too if they are long enough.  Rows without
+    text or language teach nothing.
     """
-    share = max(64, dictionary_bytes // sample_texts)
     texts = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"),
                             F.xxhash64(text_col).alias("picked")).filter("lang is not null and length(text) > 0")
     # only hashes are ranked; the texts of the first ones, a bounded number per language, are then looked up
     order = Window.partitionBy("lang").orderBy("picked")
     first = texts.select("lang", "picked").distinct().withColumn("nth", F.row_number().over(order)) \
         .filter(F.col("nth") <= sample_texts)
-    sample = texts.join(F.broadcast(first), ["lang", "picked"]).dropDuplicates(["lang", "picked"]) \
-        .select("lang", F.substring("text", 1, 4 * share).alias("text"), "nth").orderBy("lang", "nth")
+    sample = texts.join(F.broadcast(first), ["lang", "picked"]).dropDuplicates(["lang", "picked"])
+    sample = stored(map_texts(sample, ["lang", "nth"], "text", {"letters": "binary"},
+                              lambda: lambda text: (normalised(text),)), "language-sample")
+    sizes: dict[str, list[int]] = {}
+    for row in sample.select("lang", F.octet_length("letters").alias("size")).toLocalIterator():
+        sizes.setdefault(row["lang"], []).append(row["size"] + 1)  # with the space after it
+    shares = {lang: max(64, fair_share(of_lang, dictionary_bytes + 1) - 1) for lang, of_lang in sizes.items()}
+
+    def cut(batches):
+        for batch in batches:
+            lang, nth, letters = batch.columns
+            taken = [stretches(data.as_py(), shares[x.as_py()]) for x, data in zip(lang, letters, strict=True)]
+            yield pa.RecordBatch.from_arrays([lang, nth, pa.array(taken, pa.binary())], names=["lang", "nth", "letters"])
+
     found: dict[str, list[bytes]] = {}
-    for row in sample.toLocalIterator():
-        found.setdefault(row["lang"], []).append(normalised(row["text"])[:share])
+    for row in sample.mapInArrow(cut, sample.schema).orderBy("lang", "nth").toLocalIterator():
+        found.setdefault(row["lang"], []).append(bytes(row["letters"]))
     return {lang: b" ".join(texts)[:dictionary_bytes] for lang, texts in found.items()}
 
 

@@ -25,6 +25,16 @@ def test_held_out_texts_are_recognised(spark):
     assert total == 90 and right >= 86
 
 
+def test_few_long_texts_fill_the_dictionary_from_all_their_parts(spark):
+    header = "same header " * 40
+    rows = [(k, f"{header}{text_in('xa', 3000, k)} ending{'abcdef'[k]}", "xa") for k in range(5)] + [(5, "short", "xa")]
+    learnt = language_id.learn_dictionaries(spark.createDataFrame(rows, "doc_id long, text string, lang string"),
+                                            dictionary_bytes=20_000)["xa"]
+    assert 19_900 < len(learnt) <= 20_000
+    assert all(f"ending{x}".encode() in learnt for x in "abcde") and b"short" in learnt
+    assert language_id.fair_share([10, 500, 500], 410) == 200
+
+
 def test_odd_texts(spark):
     learnt = {"xa": text_in("xa", 300, 1).encode(), "xb": text_in("xb", 300, 2).encode()}
     rows = {r["doc_id"]: r for r in language_id.identify_languages(docs(spark, odd_texts()), learnt).collect()}
