@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeflow.llm import (decontamination, deobfuscation, language_id, line_dedup, packing, quality_rules, simhash,
-                           token_counts, toxicity, warc)
+from lodgeflow.llm import (decontamination, deobfuscation, fill_in_middle, filter_audit, language_id, line_dedup, packing,
+                           quality_rules, simhash, token_counts, toxicity, url_filter, warc)
 from lodgeflow.llm.common import vocabulary_path
 from lodgeflow.llm.tokens import read_vocabulary
 
@@ -84,3 +84,26 @@ def documents_without_shared_lines(spark: SparkSession, base_dir: str) -> DataFr
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether it is good enough to keep."""
     return quality_rules.measure_quality(read_table(spark, base_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five usual filters remove in every order, per language: short, repetitive, shouting, marked-up and copied texts."""
+    failures = {"A": "n_words < 200", "B": "100 * n_distinct < 50 * n_words", "C": "100 * n_capitals > 3 * n_chars",
+                "D": "n_symbols > 0"}
+    return filter_audit.audit_filters(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"),
+                                      failures, copies="E")
+
+
+def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each page's address is allowed, by hand-written rules or else by the learnt model."""
+    model = url_filter.train_address_model(url_filter.labelled_addresses(spark))
+    return url_filter.judge_addresses(read_table(spark, base_dir, "pages"), allow=["com/", "www.example.com/en/"],
+                                      block=["example.com/en/", "net/es/", "net/fr/"], model=model)
+
+
+def middle_filling_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document cut for fill-in-the-middle training, with digests of the output and of the text restored from it."""
+    cut = fill_in_middle.cut_for_middle(read_table(spark, base_dir, "documents"))
+    restored = fill_in_middle.restored_text(F.col("output"), F.col("form"))
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(restored, 256).alias("restored_sha256"))
