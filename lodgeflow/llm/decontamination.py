@@ -13,6 +13,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -99,7 +100,7 @@ def search_shard(texts: list[list[int]], phrases: Phrases) -> dict[int, tuple[li
 
 def _pass_over(docs: DataFrame, items: list[tuple], id_col: str, text_col: str, item_type: str, window: int,
                shard_words: int) -> DataFrame:
-    """Per document: ``n_words``, its covered ``spans`` of words, and ``item_ids``, for these items."""
+    """Per row: ``n_words``, its covered ``spans`` of words, and ``item_ids``, for these items; its ``text`` if any are covered."""
     sc = docs.sparkSession.sparkContext
     shared = sc.broadcast(items)
     kind = docs.schema[id_col].dataType.simpleString()
@@ -118,10 +119,10 @@ def _pass_over(docs: DataFrame, items: list[tuple], id_col: str, text_col: str,
                 for k in range(len(texts)):
                     where, which = found.get(k, ((), ()))
                     spans.append([{"start": a, "end": b} for a, b in where])
-                    item_ids.append([phrases.ids[i] for i in sorted(which)])
+                    item_ids.append(list(dict.fromkeys(phrases.ids[i] for i in sorted(which))))
                 texts.clear()
 
-            for text in batch.column(1):
+            for text in batch.column(2):
                 words = [number(w, none) for w in word_list(text.as_py())]
                 counts.append(len(words))
                 texts.append(words)
@@ -130,13 +131,16 @@ def _pass_over(docs: DataFrame, items: list[tuple], id_col: str, text_col: str,
                     flush()
                     held = 0
             flush()
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64()), pa.array(spans, span_type),
-                                              pa.array(item_ids, id_list)],
-                                             names=["id", "n_words", "spans", "item_ids"])
+            hit = pa.array(map(bool, spans), pa.bool_())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(counts, pa.int64()), pa.array(spans, span_type),
+                 pa.array(item_ids, id_list), pc.if_else(hit, batch.column(2), pa.scalar(None, batch.column(2).type))],
+                names=["id", "text_hash", "n_words", "spans", "item_ids", "text"])
 
     id_list = pa.list_({"string": pa.string(), "int": pa.int32()}.get(item_type, pa.int64()))
-    return docs.select(id_col, text_col).mapInArrow(
-        run, f"id {kind}, n_words long, spans array<struct<start:long,end:long>>, item_ids array<{item_type}>")
+    return docs.select(id_col, F.xxhash64(text_col), text_col).mapInArrow(
+        run, f"id {kind}, text_hash long, n_words long, spans array<struct<start:long,end:long>>, item_ids array<{item_type}>, "
+             "text string")
 
 
 def item_blocks(benchmark: DataFrame, item_col: str, text_col: str, pass_words: int):
@@ -155,20 +159,23 @@ def item_blocks(benchmark: DataFrame, item_col: str, text_col: str, pass_words:
 def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        item_col: str = "item_id", item_text_col: str = "text", window: int = WINDOW,
                        shard_words: int = SHARD_WORDS, pass_words: int = PASS_WORDS) -> DataFrame:
-    """Per document: ``id``, ``n_words``, the ``spans`` of words [start, end) found in test items, and those ``item_ids``.
+    """Per row: ``id``, ``n_words``, the ``spans`` of words [start, end) found in test items, and those ``item_ids``.
 
     A match is ``window`` consecutive words of an item, or the whole of a shorter one; A-Z are
     compared in lower case.  Null or empty texts have no words and match nothing.  The items are
-    searched in blocks of bounded size, so each pass over the documents carries one block.  Ids must
-    not repeat where there is more than one block.
+    searched in blocks of bounded size, so each pass over the documents carries one block.  Rows may repeat or
+    lack an id; an item stored twice counts once.  ``text_hash`` tells apart rows that share an id, and ``text`` is
+    null where nothing was found.
     """
     item_type = benchmark.schema[item_col].dataType.simpleString()
     passes = [_pass_over(docs, block, id_col, text_col, item_type, window, shard_words)
               for block in item_blocks(benchmark, item_col, item_text_col, pass_words)]
     if len(passes) == 1:
         return passes[0]
-    both = reduce(DataFrame.unionByName, passes).groupBy("id").agg(
-        F.first("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
+    # rows equal in id and text are found equal in every pass; as many come out as went in
+    copies = F.explode(F.sequence(F.lit(1), (F.count("*") / len(passes)).cast("int")))
+    both = reduce(DataFrame.unionByName, passes).groupBy("id", "text_hash").agg(
+        copies.alias("copy"), F.max("n_words").alias("n_words"), F.max("text").alias("text"), F.flatten(F.collect_list("spans")).alias("spans"),
         F.array_distinct(F.flatten(F.collect_list("item_ids"))).alias("item_ids"))
     # touching spans join: each span in order either extends the last one or follows it
     merged = F.aggregate(
@@ -178,7 +185,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
             F.array(F.struct(F.try_element_at(done, F.lit(-1))["start"].alias("start"),
                              F.greatest(F.try_element_at(done, F.lit(-1))["end"], s["end"]).alias("end")))))
         .otherwise(F.concat(done, F.array(s))))
-    return both.withColumn("spans", merged)
+    return both.withColumn("spans", merged).select(*passes[0].columns)
 
 
 def cut_words(text: str, spans: list[tuple[int, int]]) -> str:
@@ -196,15 +203,24 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
                          item_col: str = "item_id", item_text_col: str = "text", window: int = WINDOW) -> DataFrame:
     """``docs`` with the found passages cut out of their texts, and without documents that were nothing else.
 
-    Documents that match nothing keep their text as it is, null included.
+    Documents that match nothing keep their text as it is, null included.  Repeated rows, and rows without an id, stay
+    as many as they are.
     """
-    found = stored(find_contamination(docs, benchmark, id_col, text_col, item_col, item_text_col, window)
-                   .filter(F.size("spans") > 0), "contaminated")
-    match, spans = free_name("found_id", docs.columns), free_name("found_spans", docs.columns)
-    joined = docs.join(found.select(F.col("id").alias(match), F.col("spans").alias(spans), "n_words"),
-                       docs[id_col] == F.col(match), "left")
-    cut = F.udf(lambda text, where: text and cut_words(text, [(s["start"], s["end"]) for s in where]), "string")
-    hit = F.col(match).isNotNull()
-    emptied = F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]) == found["n_words"]
-    texts = F.when(hit, cut(F.when(hit, docs[text_col]), spans)).otherwise(docs[text_col]).alias(text_col)
-    return joined.filter(~hit | ~emptied).select(*(texts if c == text_col else docs[c] for c in docs.columns))
+    found = find_contamination(docs, benchmark, id_col, text_col, item_col, item_text_col, window).filter(F.size("spans") > 0)
+    kind = docs.schema[id_col].dataType.simpleString()
+
+    def cut(batches):
+        """The text that is left of each hit document, null if nothing is."""
+        for batch in batches:
+            left = []
+            for text, spans, n_words in zip(*(batch.column(k).to_pylist() for k in (2, 3, 4)), strict=True):
+                where = [(s["start"], s["end"]) for s in spans]
+                left.append(cut_words(text, where) if sum(b - a for a, b in where) < n_words else None)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(left, pa.string())], names=["id", "text_hash", "left"])
+
+    hit = found.select("id", "text_hash", "text", "spans", "n_words").mapInArrow(cut, f"id {kind}, text_hash long, left string")
+    own_id, own_hash, left = (free_name(n, docs.columns) for n in ("hit_id", "hit_text", "hit_left"))
+    hit = stored(hit.dropDuplicates(["id", "text_hash"]), "contaminated").toDF(own_id, own_hash, left)
+    joined = docs.join(hit, docs[id_col].eqNullSafe(hit[own_id]) & (F.xxhash64(docs[text_col]) == hit[own_hash]), "left")
+    text = F.coalesce(hit[left], docs[text_col]).alias(text_col)
+    return joined.filter(hit[own_hash].isNull() | hit[left].isNotNull()).select(*(text if c == text_col else docs[c] for c in docs.columns))

@@ -8,8 +8,6 @@ answer is marked as not accepted.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 import zstandard
@@ -28,8 +26,9 @@ PIECE_BYTES = 8192
 # The runner-up must need at least this share more bytes for an answer to be accepted.
 LEAST_MARGIN = 0.02
 UNKNOWN = "und"
+# zstandard takes no dictionary of fewer bytes.
+LEAST_BYTES = 8
 
-LETTER = re.compile(r"[^\W\d_]")
 # ASCII characters that are no letters become spaces.
 LETTERS_ONLY = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -94,16 +93,16 @@ def learn_dictionaries(labelled: DataFrame, text_col: str = "text", lang_col: st
 
 def classifier(dictionaries: dict[str, bytes], least_margin: float = LEAST_MARGIN):
     """A function from a text to (language, score, margin, accepted)."""
-    names = sorted(name for name, data in dictionaries.items() if len(data) >= 8)
+    names = sorted(dictionaries)
     encoders = []
     for name in names:
-        content = zstandard.ZstdCompressionDict(dictionaries[name], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        content = zstandard.ZstdCompressionDict(dictionaries[name].ljust(LEAST_BYTES), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         content.precompute_compress(level=3)
         encoders.append(zstandard.ZstdCompressor(level=3, dict_data=content, write_content_size=False,
                                                  write_checksum=False, write_dict_id=False))
 
     def classify(text: str | None) -> tuple:
-        if not names or not text or not LETTER.search(text):
+        if not names or not text or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, 0.0, False
         data = normalised(text)
         pieces = [data[k:k + PIECE_BYTES] for k in range(0, len(data), PIECE_BYTES)]

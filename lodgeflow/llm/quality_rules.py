@@ -18,9 +18,11 @@ from lodgeflow.llm.common import free_name, map_texts
 
 CHUNK_BYTES = 4096
 # Lowest and highest ratio of raw to compressed bytes, for texts of up to so many bytes.
-RATIO_BANDS = ((256, 0.95, 2.5), (1024, 1.25, 3.0), (4096, 1.50, 3.5), (float("inf"), 1.60, 4.0))
-# A last chunk shorter than this is judged with the whole text only.
-LEAST_CHUNK_BYTES = 1024
+# Prose reaches the lowest ratio of its length in all languages tried, random characters do not.
+RATIO_BANDS = ((128, 0.97, 2.5), (192, 1.05, 2.5), (256, 1.12, 2.5), (512, 1.25, 3.0), (1024, 1.35, 3.0), (4096, 1.50, 3.5),
+               (float("inf"), 1.60, 4.0))
+# A last chunk shorter than this says little by itself; it is judged with what stands before it, as a full chunk.
+LEAST_CHUNK_BYTES = 128
 
 SYMBOLS = b"#*$%&|<>"
 WHITE = re.compile(r"[\x20\x09-\x0D]+")
@@ -83,8 +85,10 @@ def measurer(chunk_bytes: int = CHUNK_BYTES, bands=RATIO_BANDS):
         n_repeat = repeated_words(words)
         failed = n_words < 20 or 100 * n_repeat > 30 * n_words
         whole = ratio(data) if data else None
-        chunks = [data[k:k + chunk_bytes] for k in range(0, len(data), chunk_bytes)]
-        parts = [(ratio(c), len(c)) for c in chunks if len(c) >= LEAST_CHUNK_BYTES] if len(chunks) > 1 else []
+        chunks = [data[k:k + chunk_bytes] for k in range(0, len(data), chunk_bytes)] if len(data) > chunk_bytes else []
+        if chunks and len(chunks[-1]) < LEAST_CHUNK_BYTES:
+            chunks[-1] = data[-chunk_bytes:]
+        parts = [(ratio(c), len(c)) for c in chunks]
         kept = not failed and inside(whole, len(data)) and all(inside(r, n) for r, n in parts)
         ratios = [r for r, _ in parts] or [whole]
         return (n_words, len(text) - sum(map(len, WHITE.findall(text))), len(data) - len(data.translate(None, SYMBOLS)),

@@ -164,7 +164,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """Per row: its id, ``fingerprint`` (16 hex digits) and ``component_id``, the least id it is linked to.
 
     Fingerprints of at most ``radius`` differing bits are linked, and links carry over.  Texts
-    without a word, null ones included, share fingerprint zero and are linked like any other.
+    without a word, null ones included, share fingerprint zero and are linked like any other.  A group's
+    null ids don't count; one without any other id has none.
     """
     prints = stored(map_texts(docs, [id_col], text_col, {"fp": "long"},
                               lambda: lambda text: (fingerprint(text, shingle_words),)), "fingerprints")
@@ -180,7 +181,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          shingle_words: int = SHINGLE_WORDS, radius: int = MAX_BITS) -> DataFrame:
-    """The rows of ``docs`` whose id is the least of its group, with their columns as they were."""
-    kept = free_name("kept_id", docs.columns)
-    least = near_duplicates(docs, id_col, text_col, shingle_words, radius).select(F.col("component_id").alias(kept))
-    return docs.join(least.distinct(), docs[id_col] == F.col(kept), "left_semi")
+    """One row of each group of near duplicates: that with the least id, with its columns as they were.
+
+    Rows without an id come after all others.  Of rows that repeat the least id, one stays.
+    """
+    row = free_name("row", docs.columns)
+    number = F.monotonically_increasing_id().alias("number")
+    # stored, since a row must keep its number
+    numbered = stored(docs.withColumn(row, F.struct(F.col(id_col).isNull().alias("nameless"), F.col(id_col).alias("id"), number)),
+                      "numbered")
+    least = near_duplicates(numbered, row, text_col, shingle_words, radius).select("component_id.number").distinct()
+    return numbered.join(least, numbered[row]["number"] == least["number"], "left_semi").drop(row)

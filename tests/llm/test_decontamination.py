@@ -61,6 +61,20 @@ def test_spans_match_brute_force(spark, pass_words):
             assert brute_force(left[k], items)[1] == 0 and brute_force(left[k], items)[0] == n_words - n_hit
 
 
+@pytest.mark.parametrize("pass_words", [10_000, 5])
+def test_repeated_rows_and_rows_without_an_id(spark, pass_words):
+    passage, other = prose(12, 60), prose(11, 61)
+    texts = [(None, f"keep {passage}"), (None, "clean"), (1, f"keep {passage}"), (1, f"keep {passage}"), (1, f"also {other}")]
+    frame = spark.createDataFrame(texts, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, passage), (7, passage), (8, other)], "item_id long, text string")
+    found = decontamination.find_contamination(frame, benchmark, pass_words=pass_words).collect()
+    assert sorted((r["id"] or 0, r["n_words"], tuple(r["item_ids"])) for r in found) == [
+        (0, 1, ()), (0, 13, (7,)), (1, 12, (8,)), (1, 13, (7,)), (1, 13, (7,))]
+    left = decontamination.remove_contamination(frame, benchmark).collect()
+    assert sorted((r["doc_id"] or 0, r["text"].strip()) for r in left) == [
+        (0, "clean"), (0, "keep"), (1, "also"), (1, "keep"), (1, "keep")]
+
+
 def test_empty_tables(spark):
     benchmark = spark.createDataFrame([], "item_id string, text string")
     assert decontamination.find_contamination(docs(spark, ["a b"]), benchmark).first()["spans"] == []

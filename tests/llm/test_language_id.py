@@ -1,5 +1,6 @@
 import random
 
+import zstandard
 from pyspark.sql import functions as F
 
 from lodgeflow.llm import language_id
@@ -35,7 +36,22 @@ def test_few_long_texts_fill_the_dictionary_from_all_their_parts(spark):
     assert language_id.fair_share([10, 500, 500], 410) == 200
 
 
+def test_answers_equal_plain_compression(spark):
+    learnt = {lang: text_in(lang, 300, k).encode() for k, lang in enumerate(SOUNDS)} | {"xd": b"olape"}
+    texts = [text_in(lang, n, n) for lang in SOUNDS for n in (1, 3, 10, 50)]
+
+    def size(lang, text):
+        dictionary = zstandard.ZstdCompressionDict(learnt[lang].ljust(8), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        return len(zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False, write_dict_id=False).compress(text.encode()))
+
+    rows = language_id.identify_languages(docs(spark, texts), learnt).collect()
+    for r in rows:
+        assert size(r["lang_pred"], texts[r["doc_id"]]) == min(size(lang, texts[r["doc_id"]]) for lang in learnt)
+
+
 def test_odd_texts(spark):
+    signs = language_id.identify_languages(docs(spark, ["½ ² 12 _ !"]), {"xa": b"some words"}).first()
+    assert signs["lang_pred"] == "und"
     learnt = {"xa": text_in("xa", 300, 1).encode(), "xb": text_in("xb", 300, 2).encode()}
     rows = {r["doc_id"]: r for r in language_id.identify_languages(docs(spark, odd_texts()), learnt).collect()}
     assert [rows[k]["lang_pred"] for k in range(4)] == ["und"] * 4

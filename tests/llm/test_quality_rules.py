@@ -40,5 +40,13 @@ def test_prose_stays_and_junk_goes(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1, 2, 3]
 
 
+def test_every_stretch_of_a_text_counts(spark):
+    tail, short_noise = prose(1500, 8)[:8192] + "ab" * 495, " ".join(NOISE[k:k + 9].replace(" ", "x") for k in range(0, 180, 9))
+    late = prose(1500, 8)[:8192 - 3000] + "ab" * 1550  # the last chunk holds 100 bytes
+    rows = rules.measure_quality(docs(spark, [tail, short_noise, late, prose(1500, 8)[:8200]])).collect()
+    assert {r["doc_id"]: (r["base_failed"], r["kept"]) for r in rows} == {
+        0: (False, False), 1: (False, False), 2: (False, False), 3: (False, True)}
+
+
 def test_empty_table(spark):
     assert rules.measure_quality(docs(spark, ["a"]).limit(0)).count() == 0

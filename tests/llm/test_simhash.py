@@ -48,3 +48,10 @@ def test_long_chains_and_empty_tables(spark):
     roots = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}
     assert roots == {**dict.fromkeys(range(61), 0), 100: 100, 101: 100}
     assert simhash.near_duplicates(docs(spark, ["a"]).limit(0)).count() == 0
+
+
+def test_one_row_of_a_group_stays_without_unique_ids(spark):
+    rows = [(None, prose(50, 1)), (None, prose(50, 2)), (4, prose(50, 2)), (4, prose(50, 2)), (5, prose(50, 3)), (5, prose(50, 4))]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == sorted(
+        [(0, prose(50, 1)), (4, prose(50, 2)), (5, prose(50, 3)), (5, prose(50, 4))])
