@@ -1,6 +1,6 @@
 """Token counts per document without making the documents' ids.
 
-The tokens of a text are those of its pre-tokens, the pieces between white space.  Pieces are
+The tokens of a text are those of its pre-tokens: the pieces between white space, and signs that end one.  Pieces are
 counted once per distinct pre-token and joined to how often each document holds it.  Common
 pre-tokens, a table of fixed size, are joined where the documents are read; all others travel to
 a shuffled join, so that no table of the whole vocabulary has to fit anywhere.
@@ -8,6 +8,7 @@ a shuffled join, so that no table of the whole vocabulary has to fit anywhere.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import pyarrow as pa
@@ -15,18 +16,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgeflow.llm.common import stored
-from lodgeflow.llm.tokens import open_tokenizer
+from lodgeflow.llm.tokens import TRAILING, open_tokenizer
 
 # How many common pre-tokens are joined in place, and how many texts are looked at to find them.
 # Both steer speed only: a pre-token that is missed here is counted by the shuffled join.
 COMMON = 250_000
 COMMON_FROM_TEXTS = 20_000
+# Signs that end a piece behind an ASCII letter or digit; they are counted apart from it.
+ENDING = re.compile(rb"(?<=[A-Za-z0-9])[" + re.escape(TRAILING) + rb"]+(?![^\t-\r ])")
 
 
 def pretokens(text: str) -> list[bytes]:
-    """The text between ASCII white space, in ASCII lower case where that can't touch a special token."""
+    """The pre-tokens of a text, in ASCII lower case where that can't touch a special token."""
     data = text.encode("utf-8", "replace")
-    return (data if b"<|" in data else data.lower()).split()
+    return ENDING.sub(rb" \g<0>", data if b"<|" in data else data.lower()).split()
 
 
 def piece_counts(distinct: DataFrame, vocabulary: str) -> DataFrame:
@@ -34,12 +37,9 @@ def piece_counts(distinct: DataFrame, vocabulary: str) -> DataFrame:
     shared = distinct.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches):
-        tokenizer = open_tokenizer(shared.value)
+        encode = open_tokenizer(shared.value).encode
         for batch in batches:
-            texts = [p.decode("utf-8", "replace") for p in batch.column(0).to_pylist()]
-            counts = []
-            for k in range(0, len(texts), 1000):
-                counts += [len(e.ids) for e in tokenizer.encode_batch(texts[k:k + 1000], add_special_tokens=False)]
+            counts = [len(encode(p.as_py().decode("utf-8", "replace"), add_special_tokens=False)) for p in batch.column(0)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64())],
                                              names=["pretoken", "n_pieces"])
 
@@ -65,10 +65,10 @@ def common_pretokens(texts: DataFrame, text_col: str, most: int, from_texts: int
 
 def count_tokens(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text",
                  limit: int = 2048, common: int = COMMON, common_from_texts: int = COMMON_FROM_TEXTS) -> DataFrame:
-    """Per document: its id, ``n_bytes``, ``n_tokens`` and ``over_limit`` (more than ``limit`` tokens).
+    """Per row: its id, ``n_bytes``, ``n_tokens`` and ``over_limit`` (more than ``limit`` tokens).
 
     Counts equal the tokenizer's on the whole text, without added tokens.  A null or empty text has
-    none.  ``id_col`` names a document: rows that repeat an id are summed up as one document.
+    none.  Rows that repeat an id, or have none, are counted each for itself.
     """
     sc = docs.sparkSession.sparkContext
     known = piece_counts(common_pretokens(docs, text_col, common, common_from_texts), vocabulary)
@@ -80,7 +80,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
         in_place = pieces.value
         for batch in batches:
             where, counted, sizes, others, times = [], [], [], [], []
-            for k, value in enumerate(batch.column(1)):
+            for k, value in enumerate(batch.column(2)):
                 text = value.as_py() or ""
                 words = pretokens(text)
                 found = list(map(in_place.get, words))
@@ -90,17 +90,21 @@ def count_tokens(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
                 sizes += [len(text.encode("utf-8", "replace")), *[0] * len(rest)]
                 others += [None, *rest]
                 times += [1, *rest.values()]
+            rows = pa.array(where, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(where, pa.int64())), pa.array(counted, pa.int64()),
+                [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(counted, pa.int64()),
                  pa.array(sizes, pa.int64()), pa.array(others, pa.binary()), pa.array(times, pa.int64())],
-                names=[id_col, "counted", "n_bytes", "pretoken", "times"])
+                names=["row", "id", "counted", "n_bytes", "pretoken", "times"])
 
-    rows = stored(docs.select(id_col, text_col).mapInArrow(
-        split, f"`{id_col}` {kind}, counted long, n_bytes long, pretoken binary, times long"), "pretoken-frequencies")
+    # the number of a row tells apart those that repeat an id; it is stored, so later steps see the same one
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = stored(numbered.mapInArrow(
+        split, f"row long, id {kind}, counted long, n_bytes long, pretoken binary, times long"), "pretoken-frequencies")
     frequencies = rows.filter("pretoken is not null")
     distinct = piece_counts(frequencies.select("pretoken").distinct(), vocabulary)
     joined = frequencies.join(distinct, "pretoken").select(
-        id_col, (F.col("times") * F.col("n_pieces")).alias("counted"), F.lit(0).cast("long").alias("n_bytes"))
-    in_all = rows.filter("pretoken is null").select(id_col, "counted", "n_bytes").unionByName(joined)
-    return in_all.groupBy(id_col).agg(F.sum("n_bytes").alias("n_bytes"), F.sum("counted").alias("n_tokens")) \
-        .withColumn("over_limit", F.col("n_tokens") > limit)
+        "row", "id", (F.col("times") * F.col("n_pieces")).alias("counted"), F.lit(0).cast("long").alias("n_bytes"))
+    in_all = rows.filter("pretoken is null").select("row", "id", "counted", "n_bytes").unionByName(joined)
+    return in_all.groupBy("row").agg(F.max("id").alias(id_col), F.sum("n_bytes").alias("n_bytes"),
+                                     F.sum("counted").alias("n_tokens")) \
+        .drop("row").withColumn("over_limit", F.col("n_tokens") > limit)

@@ -79,6 +79,12 @@ def test_token_counts_equal_the_library(spark, common):
     assert token_counts.count_tokens(docs(spark, ["a"]).limit(0), vocabulary).count() == 0
 
 
+def test_rows_that_repeat_an_id_are_counted_each(spark):
+    rows = spark.createDataFrame([(1, "a b"), (1, "a b"), (1, "c"), (None, "d")], "doc_id long, text string")
+    got = token_counts.count_tokens(rows, read_vocabulary(PATH), common=1).collect()
+    assert sorted((r["doc_id"] or 0, r["n_bytes"], r["n_tokens"]) for r in got) == [(0, 1, 1), (1, 1, 1), (1, 3, 2), (1, 3, 2)]
+
+
 def test_tokenizer_that_keeps_white_space_is_refused():
     with pytest.raises(ValueError, match="white space"):
         PieceIds(read_vocabulary(os.path.join(os.path.dirname(PATH), "byte_bpe_50k.json")))
