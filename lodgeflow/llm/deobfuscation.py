@@ -131,18 +131,28 @@ class Readings(dict):
             self.others[word] = others
         return found
 
+    @staticmethod
+    def written(text: str | None) -> set[str]:
+        """The different words of a text as they are written, in lower case, and runs of letters set apart."""
+        text = (text or "").lower()
+        words = set(text.split())
+        words.update(SPACED.findall(text))
+        return words
+
+    def make_room(self) -> None:
+        """Forget all readings once there are too many."""
+        if len(self) > self.most:
+            self.clear()
+            self.others.clear()
+
     def of_text(self, text: str | None) -> dict[str, str]:
         """The different words of a text after restoring, letters set apart read together too.
 
         The value of a further reading is the word it is a reading of, so that both can count as one; others have
         themselves.
         """
-        if len(self) > self.most:
-            self.clear()
-            self.others.clear()
-        text = (text or "").lower()
-        words = set(text.split())
-        words.update(SPACED.findall(text))
+        self.make_room()
+        words = self.written(text)
         found = {w: w for word in words for w in self[word]}
         further: dict[str, str] = {}
         for word in words & self.others.keys():

@@ -76,12 +76,14 @@ def learn_signs(docs: DataFrame, labels: DataFrame, costs: np.ndarray, id_col: s
                 label_col: str = "toxic", most: int = MOST_LABELLED) -> dict[str, float]:
     """Signs of toxic text with the chance that a document holding one is toxic; "" has the chance without any.
 
-    Rows of ``labels`` without a label, and documents without text, teach nothing.
+    Rows of ``labels`` without a label, and documents without text, teach nothing.  A document or text that is
+    labelled several times is toxic if any label says so.
     """
+    toxic = F.max("toxic").alias("toxic")
     picked = labels.filter(F.col(label_col).isNotNull()).select(id_col, F.col(label_col).cast("int").alias("toxic")) \
-        .dropDuplicates([id_col]).orderBy(F.xxhash64(id_col), id_col).limit(most)
+        .groupBy(id_col).agg(toxic).orderBy(F.xxhash64(id_col), id_col).limit(most)
     taught = stored(docs.select(id_col, F.col(text_col).alias("text")).filter("length(text) > 0")
-                    .join(F.broadcast(picked), id_col).select("text", "toxic").dropDuplicates(["text"]), "labelled")
+                    .join(F.broadcast(picked), id_col).groupBy("text").agg(toxic), "labelled")
     total = {r["toxic"]: r["count"] for r in taught.groupBy("toxic").count().collect()}
     n_toxic, n_all = total.get(1, 0), sum(total.values())
     if not n_toxic:
@@ -151,7 +153,22 @@ def score_toxicity(docs: DataFrame, learnt: dict[str, float], costs: np.ndarray,
                                  [s + "*" for s in of_word[1:] if s + "*" in learnt])
             return weights[word]
 
+        class Telling(dict):
+            """Whether a written word has any reading that counts; few words do."""
+
+            def __missing__(self, word: str) -> bool:
+                further = readings[word] + tuple(readings.others.get(word, ()))
+                self[word] = found = any(any(weight(reading)) for reading in further)
+                return found
+
+        telling = Telling()
+
         def of_text(text: str | None) -> tuple:
+            readings.make_room()
+            if len(telling) > readings.most:
+                telling.clear()
+            if not any(map(telling.__getitem__, readings.written(text))):
+                return 1 - (1 - none), int(none >= 0.5)
             clean, chances, shared = 1 - none, {}, {}
             for reading, word in readings.of_text(text).items():
                 p, beginnings = weight(reading)
