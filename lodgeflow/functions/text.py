@@ -21,6 +21,11 @@ def blank_to_null(col: Column | str) -> Column:
     return F.nullif(trim_ws(col), F.lit(""))
 
 
+def folded(col: Column | str) -> Column:
+    """Text for comparing without case: trimmed and lower-cased, NULL if blank."""
+    return F.lower(blank_to_null(col))
+
+
 def guest_key(email: Column | str) -> Column:
     """Guest identity from an e-mail: trimmed and lower-cased, NULL if blank."""
-    return F.lower(blank_to_null(email))
+    return folded(email)

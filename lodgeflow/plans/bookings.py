@@ -6,10 +6,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgeflow.operators import forecasting, listings, pricing, stay_analytics
+from lodgeflow.operators import (cancellations, forecasting, guests, listings, offers, overbooking, pricing, rate_checks,
+                                 reassignment, request_choice, stay_analytics, verdicts)
 from lodgeflow.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.date(2025, 6, 15)
+SEASON_START = dt.date(2025, 7, 1)
 
 
 def _t(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
@@ -121,3 +123,39 @@ def occupancy_forecast(spark: SparkSession, base_dir: str, as_of: dt.date = DEFA
     """Booked nights per unit for the months after as_of: on the books plus typical pickup."""
     return forecasting.occupancy_forecast(*_t(spark, base_dir, "bookings", "rental_units"), as_of=as_of,
                                           horizon=horizon, history=history)
+
+
+def reassign_double_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Another free unit of the property for stays whose unit is booked twice."""
+    return reassignment.reassign_double_bookings(*_t(spark, base_dir, "bookings", "rental_units"))
+
+
+def guest_identities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which registration cards belong to the same guest."""
+    return guests.guest_identities(*_t(spark, base_dir, "guest_cards"))
+
+
+def best_request_set(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Of the stays asked for, those that fit around the stored ones and earn each unit the most."""
+    requests, actors, units, stored, rates = _t(spark, base_dir, "booking_requests", "actors", "rental_units", "bookings", "rates")
+    return request_choice.best_request_set(verdicts.judge_booking_requests(requests, actors, units), stored, rates)
+
+
+def overbooking_limits(spark: SparkSession, base_dir: str, as_of: dt.date = SEASON_START, risk: float = 0.1) -> DataFrame:
+    """How many further stays each property can accept per night at a given risk of running out of units."""
+    return overbooking.overbooking_limits(*_t(spark, base_dir, "bookings", "rental_units", "booking_terms"), as_of=as_of, risk=risk)
+
+
+def cancellation_curve(spark: SparkSession, base_dir: str, as_of: dt.date = SEASON_START) -> DataFrame:
+    """Share of bookings not yet cancelled by days since booking, per channel."""
+    return cancellations.cancellation_curve(*_t(spark, base_dir, "bookings", "booking_terms"), as_of=as_of)
+
+
+def cheapest_free_windows(spark: SparkSession, base_dir: str, as_of: dt.date = SEASON_START, nights: int = 3) -> DataFrame:
+    """The cheapest coming run of free, priced nights of each active unit."""
+    return offers.cheapest_free_windows(*_t(spark, base_dir, "rental_units", "bookings", "rates"), as_of=as_of, nights=nights)
+
+
+def unusual_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored rates far from what their unit usually costs on that weekday."""
+    return rate_checks.unusual_rates(*_t(spark, base_dir, "rates"))

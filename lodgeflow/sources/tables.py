@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 TABLE_NAMES = (
     "lodging_properties", "rental_units", "bookings", "rates", "audit_log",
     "booking_requests", "range_requests", "rate_rows", "sheet_uploads",
-    "sheet_lines", "actors",
+    "sheet_lines", "actors", "booking_terms", "guest_cards",
 )
 
 
