@@ -59,7 +59,9 @@ def guest_identities(cards: DataFrame) -> DataFrame:
     # one row per name and birth date; names alone on their date need no comparing
     people = named.dropna(subset=["birth_date"]).groupBy("birth_date", "name").agg(F.min("card_id").alias("card_id"))
     shared_dates = people.groupBy("birth_date").agg(F.count("*").alias("n")).filter("n > 1").select("birth_date")
-    patterns = people.join(shared_dates, "birth_date").select(
+    # each name gives hundreds of rows, so the few names are dealt out to all tasks first
+    n_tasks = int(cards.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    patterns = people.join(shared_dates, "birth_date").repartition(n_tasks, "card_id").select(
         "card_id", "birth_date", F.explode(two_gap_patterns(F.col("name"))).alias("pattern"))
     similar = patterns.groupBy("birth_date", "pattern").agg(F.collect_set("card_id").alias("cards")).filter("size(cards) > 1") \
         .select(F.explode("cards").alias("a"), F.array_min("cards").alias("b")).filter("a <> b")
