@@ -17,18 +17,20 @@ import datetime as dt
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgeflow.functions.text import guest_key
+from lodgeflow.functions.text import folded, guest_key
 from lodgeflow.operators.ordering import running_sums
 from lodgeflow.operators.stays import distinct_bookings, live_stays, stay_months
 
+# Features from the stay and its terms; the channel joins them as one indicator per value.
 RISK_FEATURES = ["lead_days", "log_lead", "nights", "nightly_price", "price_missing", "late_entry",
                  "has_email", "has_phone", "guest_history", "guest_cancel_rate", "property_cancel_rate",
-                 "month_sin", "month_cos"]
+                 "month_sin", "month_cos", "deposit_paid", "deposit_share", "cancels_free", "log_free_days", "party_size",
+                 "terms_missing"]
 
 
 def _smoothed(hits: Column, total: Column, prior: float, weight: float = 5.0) -> Column:
@@ -36,13 +38,23 @@ def _smoothed(hits: Column, total: Column, prior: float, weight: float = 5.0) ->
     return (hits + F.lit(prior * weight)) / (total + F.lit(weight))
 
 
-def risk_features(bookings: DataFrame, units: DataFrame, as_of: dt.date) -> DataFrame:
+def terms_features(terms: DataFrame) -> DataFrame:
+    """Per booking with stored terms: its channel, deposit, days until which cancelling is free, and party size."""
+    return terms.select("booking_id", folded("channel").alias("channel"), "deposit",
+                        F.col("deposit").isNotNull().cast("double").alias("deposit_paid"),
+                        F.col("free_cancel_days").isNotNull().cast("double").alias("cancels_free"),
+                        F.log1p(F.greatest(F.coalesce("free_cancel_days", F.lit(0)), F.lit(0))).alias("log_free_days"),
+                        F.coalesce("party_size", F.lit(0)).cast("double").alias("party_size"), F.lit(0.0).alias("terms_missing"))
+
+
+def risk_features(bookings: DataFrame, units: DataFrame, terms: DataFrame, as_of: dt.date) -> DataFrame:
     """One row per stored stay on a known unit with the model's features.
 
     Adds ``label`` (soft-deleted) and ``known`` (arrived before ``as_of``, so
     usable for training).  A guest's history counts only their earlier known
-    stays (by check-in), so no row sees its own outcome or a later one; the
-    property rate is over all known stays of the property.
+    stays (by check-in), so no row sees its own outcome or a later one, and so
+    does the property's rate.  A booking without stored terms has the channel
+    'none' and no deposit.
     """
     b = distinct_bookings(bookings, ["unit_id", "check_in", "check_out", "total_price", "email", "phone",
                                      "created_at", "is_deleted"])
@@ -62,7 +74,11 @@ def risk_features(bookings: DataFrame, units: DataFrame, as_of: dt.date) -> Data
                  F.col("email").isNotNull().cast("double").alias("has_email"),
                  F.col("phone").isNotNull().cast("double").alias("has_phone"),
                  F.sin(F.month("check_in") * F.lit(6.283185307179586 / 12)).alias("month_sin"),
-                 F.cos(F.month("check_in") * F.lit(6.283185307179586 / 12)).alias("month_cos"))
+                 F.cos(F.month("check_in") * F.lit(6.283185307179586 / 12)).alias("month_cos"), "total_price")
+    share = F.coalesce(F.try_divide("deposit", "total_price"), F.lit(0)).cast("double")
+    b = (b.join(terms_features(terms), "booking_id", "left").withColumn("deposit_share", F.least(share, F.lit(1.0)))
+          .fillna(1.0, ["terms_missing"]).fillna(0.0, ["deposit_paid", "cancels_free", "log_free_days", "party_size"])
+          .fillna("none", ["channel"]).drop("deposit", "total_price"))
     known = b.filter("known")
     prior = known.select(F.avg("label")).scalar()
     # earlier known stays of the same property and of the same guest, summed over check-in day ranges so one
@@ -85,16 +101,18 @@ def risk_features(bookings: DataFrame, units: DataFrame, as_of: dt.date) -> Data
 
 
 def fit_risk_model(training: DataFrame, max_iter: int = 50, reg: float = 0.01):
-    """A fitted Spark ML pipeline (assembler, scaler, logistic regression).
+    """A fitted Spark ML pipeline (channel indicators, assembler, scaler, logistic regression).
 
     The optimiser passes over the training rows once per iteration, so they
     are cached (memory, spilling to disk) for the fit and released after it.
     """
     pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=RISK_FEATURES, outputCol="raw_features", handleInvalid="keep"),
+        StringIndexer(inputCol="channel", outputCol="channel_number", handleInvalid="keep"),
+        OneHotEncoder(inputCol="channel_number", outputCol="channel_is", handleInvalid="keep"),
+        VectorAssembler(inputCols=[*RISK_FEATURES, "channel_is"], outputCol="raw_features", handleInvalid="keep"),
         StandardScaler(inputCol="raw_features", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg)])
-    cached = training.select("label", *RISK_FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = training.select("label", "channel", *RISK_FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return pipeline.fit(cached)
     finally:
@@ -105,9 +123,9 @@ def score(model, rows: DataFrame) -> DataFrame:
     return model.transform(rows).withColumn("risk_score", vector_to_array("probability")[1])
 
 
-def cancellation_risk_scores(bookings: DataFrame, units: DataFrame, as_of: dt.date) -> DataFrame:
+def cancellation_risk_scores(bookings: DataFrame, units: DataFrame, terms: DataFrame, as_of: dt.date) -> DataFrame:
     """Upcoming live stays (arriving on or after ``as_of``) with their cancellation risk."""
-    features = risk_features(bookings, units, as_of)
+    features = risk_features(bookings, units, terms, as_of)
     model = fit_risk_model(features.filter("known"))
     upcoming = features.filter(~F.col("known") & (F.col("label") == 0) & (F.col("check_out") > F.col("check_in")))
     return (score(model, upcoming)

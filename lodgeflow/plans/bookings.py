@@ -115,7 +115,7 @@ def stay_chains(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cancellation_risk_scores(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Risk that each upcoming live stay is cancelled, learnt from stays that already arrived."""
-    return forecasting.cancellation_risk_scores(*_t(spark, base_dir, "bookings", "rental_units"), as_of=as_of)
+    return forecasting.cancellation_risk_scores(*_t(spark, base_dir, "bookings", "rental_units", "booking_terms"), as_of=as_of)
 
 
 def occupancy_forecast(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF, horizon: int = 6,

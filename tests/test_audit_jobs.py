@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodgeflow.operators import audit_repair, erasure, pace
+from lodgeflow.operators.audit import payload_map
 from lodgeflow.operators.audit_trail import append_changes
 from lodgeflow.plans import reporting
 from lodgeflow.sources.rate_sheets import lines_from_table
@@ -88,3 +89,10 @@ def test_stored_lines_split_at_every_line_end(spark):
                                    "file_name string, line_no int, line_text string")
     lines = sorted((r.line_no, r.line_text) for r in lines_from_table(stored).collect())
     assert lines == [(1, "date,rate"), (2, "2026-01-01,5"), (3, "2026-01-02,6")]
+
+
+def test_numbers_stay_as_written_whichever_way_they_are_read(spark):
+    numbers = ["1", "-0", "0", "0.5", "0.0005", "12345678.25", "1234567.25", "150.10", "150.0", "1e2", "1.5E-7", "0.123456789123", "123456789012345678901",
+               "-3.25", "100"]
+    frame = spark.createDataFrame([(f'{{"rate": {n},"at":"10:00:00.000Z","x":"\\\\" }}',) for n in numbers], "p string")
+    assert [r[0]["rate"] for r in frame.select(payload_map("p")).collect()] == numbers
