@@ -21,7 +21,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgeflow.llm.common import map_texts
+from lodgeflow.llm.common import map_texts, stored
 
 WHITE_SPACE = b"\t\n\x0b\x0c\r "
 SYMBOLS = b"#$%&*|"
@@ -98,7 +98,8 @@ def failed_together(measured: DataFrame, failures: dict[str, str], copies: str,
     fails = F.lit(0)
     for k, condition in enumerate(failures.values()):
         fails = fails + F.when(F.expr(condition), 1 << k).otherwise(0)
-    judged = measured.select(*keys, id_col, "digest", fails.alias("fails"))
+    # a few bytes per document, stored so that texts are measured once for both counts
+    judged = stored(measured.select(*keys, id_col, "digest", fails.alias("fails")), "judged")
     parts = [*keys, "fails"]
     everyone = judged.groupBy(*parts).agg(F.count("*").alias("n")).withColumn("fails", F.col("fails") + bit)
     first = F.min(F.struct(F.col(id_col).isNull(), id_col, *parts)).alias("first")
