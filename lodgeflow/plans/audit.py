@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgeflow.operators import audit, audit_repair, erasure, verdicts
+from lodgeflow.operators import audit, audit_repair, erasure, rate_undo, verdicts
 from lodgeflow.operators.audit_trail import append_changes
 from lodgeflow.operators.ordering import position_in_group
 from lodgeflow.plans.commit import committed_table, write_together
@@ -82,12 +82,39 @@ def repair_audit_log(spark: SparkSession, base_dir: str, run_dir: str | None = N
         return done
     missing = cut_lineage(audit_repair.missing_changes(log, bookings, rates))
     latest = F.lit(changed_at).cast("timestamp_ntz") if changed_at else log.select(F.max("changed_at")).scalar()
-    hashed = missing.withColumn("_h", F.xxhash64("entity_type", "entity_id"))
-    placed = position_in_group(hashed, [], ["_h", "entity_type", "entity_id"], "change_no", range_width=1 << 50)
-    rows = placed.drop("_h").withColumn("changed_by", F.lit(changed_by)).withColumn("changed_at", latest)
+    rows = _placed(missing).withColumn("changed_by", F.lit(changed_by)).withColumn("changed_at", latest)
     return write_together(spark, run_dir, {"missing": missing, "audit_log": append_changes(log, rows)})["missing"]
 
 
+def _placed(changes: DataFrame) -> DataFrame:
+    """Changes of one moment, at most one per entity, with their place in an order that is the same in every run."""
+    hashed = changes.withColumn("_h", F.xxhash64("entity_type", "entity_id"))
+    return position_in_group(hashed, [], ["_h", "entity_type", "entity_id"], "change_no", range_width=1 << 50).drop("_h")
+
+
+def undo_rate_changes(spark: SparkSession, base_dir: str, run_dir: str | None = None,
+                      account: str = "rates.bot@innkeep.example", since: dt.datetime = dt.datetime(2025, 7, 1),
+                      changed_by: str = "rate-undo", changed_at: dt.datetime | None = None) -> DataFrame:
+    """The rates table without what ``account`` did to it since a given moment, unless others changed it afterwards.
+
+    With ``run_dir`` the rates are written there together with the audit log, which gets one row per rate that
+    changed, dated ``changed_at``, by default the log's latest time.
+    """
+    log, rates = _t(spark, base_dir, "audit_log", "rates")
+    if run_dir is None:
+        return rate_undo.undo_rate_changes(rates, log, account, since).rates
+    if (done := committed_table(spark, run_dir, "rates")) is not None:
+        return done.select(*rate_undo.RATE)
+    undone = rate_undo.undo_rate_changes(rates, log, account, since)
+    latest = F.lit(changed_at).cast("timestamp_ntz") if changed_at else log.select(F.max("changed_at")).scalar()
+    made = rates.select("rate_id", "created_by", "created_at")
+    whole = undone.rates.join(made, "rate_id", "left").withColumns(
+        {"created_by": F.coalesce("created_by", F.lit(changed_by)), "created_at": F.coalesce("created_at", latest)})
+    changes = _placed(undone.changes.withColumn("entity_type", F.lit("Rate"))) \
+        .withColumn("changed_by", F.lit(changed_by)).withColumn("changed_at", latest)
+    return write_together(spark, run_dir, {"rates": whole, "audit_log": append_changes(log, changes)})["rates"].select(*rate_undo.RATE)
+
+
 def erase_guest_data(spark: SparkSession, base_dir: str, run_dir: str | None = None,
                      cutoff: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
     """The audit log without the guests of stays that ended before ``cutoff``, payloads as maps.

@@ -3,14 +3,16 @@
 import datetime as dt
 import json
 from collections import defaultdict
+from decimal import Decimal
 from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
-from lodgeflow.operators import audit_repair, erasure, pace
+from lodgeflow.operators import audit_repair, erasure, pace, rate_undo
 from lodgeflow.operators.audit import payload_map
 from lodgeflow.operators.audit_trail import append_changes
+from lodgeflow.plans import audit as audit_jobs
 from lodgeflow.plans import reporting
 from lodgeflow.sources.rate_sheets import lines_from_table
 from lodgeflow.streaming.aggregates import stream_reports_from_audit
@@ -96,3 +98,31 @@ def test_numbers_stay_as_written_whichever_way_they_are_read(spark):
                "-3.25", "100"]
     frame = spark.createDataFrame([(f'{{"rate": {n},"at":"10:00:00.000Z","x":"\\\\" }}',) for n in numbers], "p string")
     assert [r[0]["rate"] for r in frame.select(payload_map("p")).collect()] == numbers
+
+
+def test_undone_rates_match_reference_sql(spark, sf_mid):
+    assert_same_rows(audit_jobs.undo_rate_changes(spark, sf_mid), rate_undo.UNDONE_RATES_SQL, sf_mid)
+
+
+def test_undo_writes_rates_and_audit_rows_together(spark, scratch_dir):
+    d, bot, at = dt.date(2026, 1, 5), "bot@x.test", dt.datetime
+    held = {1: 50, 2: 60, 3: 70, 4: 80}
+    rates = [(k, 1, d + dt.timedelta(days=k), Decimal(v), "x", rows.TS) for k, v in held.items()]
+    # made-up history: 1 added by the account, 2 changed twice, 3 changed by someone else afterwards, 4 untouched; 5 and 6
+    # deleted from one day, 7 deleted from a day that has a rate again
+    gone = lambda day, rate: json.dumps({"unitId": 1, "date": f"2026-02-{day:02}T00:00:00.000Z", "rate": rate})
+    events = [("1", "Insert", bot, None), ("2", "Update", "ann", '{"rate":1}'), ("2", "Update", bot, '{"rate":61.5}'),
+              ("2", "Update", bot, '{"rate":9}'), ("3", "Update", bot, '{"rate":8}'), ("3", "Update", "ann", '{"rate":7}'),
+              ("5", "Delete", bot, gone(1, 11)), ("6", "Delete", bot, gone(1, 12)),
+              ("7", "Delete", bot, json.dumps({"unitId": 1, "date": "2026-01-09", "rate": 5}))]
+    log = [(k, "Rate", e, action, by, at(2026, 1, 1, k), old, None) for k, (e, action, by, old) in enumerate(events)]
+    spark.createDataFrame(rates, rows.RATES_SCHEMA).write.parquet(f"{scratch_dir}/rates.parquet")
+    spark.createDataFrame(log, "audit_id long, entity_type string, entity_id string, action string, changed_by string, "
+                               "changed_at timestamp_ntz, old_values string, new_values string").write.parquet(f"{scratch_dir}/audit_log.parquet")
+    run = f"{scratch_dir}/run"
+    for _ in range(2):
+        got = audit_jobs.undo_rate_changes(spark, scratch_dir, run, account=bot, since=at(2026, 1, 1)).collect()
+        assert {r["rate_id"]: r["nightly_rate"] for r in got} == {2: Decimal("61.5"), 3: 70, 4: 80, 6: 12}
+    added = spark.read.parquet(f"{run}/audit_log").filter("audit_id > 8").collect()
+    assert sorted((r["entity_id"], r["action"]) for r in added) == [("1", "Delete"), ("2", "Update"), ("6", "Insert")]
+    assert sorted(r["audit_id"] for r in added) == [9, 10, 11]
