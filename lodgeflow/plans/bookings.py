@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgeflow.operators import (cancellations, forecasting, guests, listings, offers, overbooking, pricing, rate_checks,
-                                 reassignment, request_choice, stay_analytics, verdicts)
+                                 rate_suggestions, reassignment, request_choice, stay_analytics, verdicts)
 from lodgeflow.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.date(2025, 6, 15)
@@ -159,3 +159,9 @@ def cheapest_free_windows(spark: SparkSession, base_dir: str, as_of: dt.date = S
 def unusual_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored rates far from what their unit usually costs on that weekday."""
     return rate_checks.unusual_rates(*_t(spark, base_dir, "rates"))
+
+
+def suggest_missing_rates(spark: SparkSession, base_dir: str, start: dt.date = SEASON_START,
+                          end: dt.date = dt.date(2026, 6, 30)) -> DataFrame:
+    """A nightly rate for every coming night on which an active unit has none."""
+    return rate_suggestions.suggest_missing_rates(*_t(spark, base_dir, "rates", "rental_units"), start=start, end=end)
