@@ -29,8 +29,10 @@ def _missing_changes(entity_type: str, logged: DataFrame, stored: DataFrame, key
         differs = differs | ~old.eqNullSafe(new)
     action = (F.when(F.col("_logged").isNull(), F.lit("Insert")).when(F.col("_stored").isNull(), F.lit("Delete"))
               .when(differs, F.lit("Update")))
+    readable = F.from_json("old_values", "map<string,string>").isNotNull()  # what can't be read counts as null
     return both.withColumn("action", action).filter(F.col("action").isNotNull()).select(
-        F.lit(entity_type).alias("entity_type"), "entity_id", "action", "old_values", "new_values")
+        F.lit(entity_type).alias("entity_type"), "entity_id", "action", F.when(readable, F.col("old_values")).alias("old_values"),
+        "new_values")
 
 
 def missing_changes(audit_log: DataFrame, bookings: DataFrame, rates: DataFrame) -> DataFrame:

@@ -11,8 +11,21 @@ from pyspark.sql import functions as F
 from lodgeflow.operators.audit import payload_map
 
 ERASED = "erased"
-# a JSON value: text, an array or object that holds no other, or a bare word or number
-_VALUE = r'("(?:[^"\\]++|\\.)*+"|\[[^\[\]]*+\]|\{[^{}]*+\}|[^,}\s]++)'
+PERSONAL = ("lastName", "email", "phone", "birthMonth", "birthYear")
+
+_TEXT = r'"(?:[^"\\]++|\\.)*+"'
+
+
+def _value(depth: int = 6) -> str:
+    """A pattern for a JSON value, strings matched whole; objects and arrays may lie ``depth`` deep in each other."""
+    nested = r"(?!)"
+    for _ in range(depth):
+        nested = rf'[\[{{](?:[^"\[\]{{}}]++|{_TEXT}|{nested})*+[\]}}]'
+    return rf'(?:{_TEXT}|[^"\[\]{{}},\s]++|{nested})'
+
+
+_FIELD = rf"{_TEXT}\s*+:\s*+{_value()}"
+_OBJECT = rf"(?s)\A\s*+\{{\s*+(?:{_FIELD}\s*+(?:,\s*+{_FIELD}\s*+)*+)?+\}}\s*+\z"
 
 
 class ErasedTables(NamedTuple):
@@ -21,9 +34,15 @@ class ErasedTables(NamedTuple):
 
 
 def _without_guest(payload: str) -> Column:
-    named = F.regexp_replace(payload, r'("firstName"\s*+:\s*+)' + _VALUE, f'$1"{ERASED}"')
-    bare = F.regexp_replace(named, r'("(?:lastName|email|phone|birthMonth|birthYear)"\s*+:\s*+)' + _VALUE, "$1null")
-    return F.when(payload_map(payload).isNotNull(), bare)
+    """The JSON object with its own personal fields erased, not those of objects within it; NULL if it is none."""
+    def erased(field: Column) -> Column:
+        key = F.regexp_extract(field, rf"(?s)\A({_TEXT})", 1)
+        return (F.when(key == '"firstName"', F.lit(f'"firstName":"{ERASED}"'))
+                .when(key.isin([f'"{name}"' for name in PERSONAL]), F.concat(key, F.lit(":null"))).otherwise(field))
+
+    fields = F.transform(F.regexp_extract_all(payload, F.lit(f"(?s){_FIELD}"), F.lit(0)), erased)
+    whole = F.concat(F.lit("{"), F.array_join(fields, ","), F.lit("}"))
+    return F.when(F.col(payload).rlike(_OBJECT) & payload_map(payload).isNotNull(), whole)
 
 
 def erase_guest_data(bookings: DataFrame, audit_log: DataFrame, cutoff: dt.date) -> ErasedTables:

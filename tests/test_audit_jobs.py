@@ -126,3 +126,18 @@ def test_undo_writes_rates_and_audit_rows_together(spark, scratch_dir):
     added = spark.read.parquet(f"{run}/audit_log").filter("audit_id > 8").collect()
     assert sorted((r["entity_id"], r["action"]) for r in added) == [("1", "Delete"), ("2", "Update"), ("6", "Insert")]
     assert sorted(r["audit_id"] for r in added) == [9, 10, 11]
+
+
+def test_only_a_payloads_own_fields_are_erased(spark):
+    # made-up payloads of one long-past stay
+    texts = ['{"firstName":"Ann","extra":{"email":"a}b","deep":[{"phone":"1"}]},"phone":{"x":"}"},"price":10.50}', '{} behind', '{"email":"a@x.test"} {}',
+             ' { "lastName" : "B\\"}", "id" : 7 } ', "{}", "[1]", None, '{"firstName":"A"']
+    log = spark.createDataFrame([(k, "Booking", "b0", "Update", "x", rows.TS, t, None) for k, t in enumerate(texts)],
+                                "audit_id long, entity_type string, entity_id string, action string, changed_by string, "
+                                "changed_at timestamp_ntz, old_values string, new_values string")
+    once = erasure.erase_guest_data(rows.bookings(spark), log, dt.date(2025, 1, 1)).audit_log
+    twice = erasure.erase_guest_data(rows.bookings(spark), once, dt.date(2025, 1, 1)).audit_log
+    want = ['{"firstName":"erased","extra":{"email":"a}b","deep":[{"phone":"1"}]},"phone":null,"price":10.50}', None, None,
+            '{"lastName":null,"id" : 7}', "{}", None, None, None]
+    for erased in (once, twice):
+        assert [r["old_values"] for r in erased.orderBy("audit_id").collect()] == want
