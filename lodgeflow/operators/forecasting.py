@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -25,6 +24,7 @@ from pyspark.sql import functions as F
 from lodgeflow.functions.text import folded, guest_key
 from lodgeflow.operators.ordering import running_sums
 from lodgeflow.operators.stays import distinct_bookings, live_stays, stay_months
+from lodgeflow.session import cut_lineage
 
 # Features from the stay and its terms; the channel joins them as one indicator per value.
 RISK_FEATURES = ["lead_days", "log_lead", "nights", "nightly_price", "price_missing", "late_entry",
@@ -103,8 +103,7 @@ def risk_features(bookings: DataFrame, units: DataFrame, terms: DataFrame, as_of
 def fit_risk_model(training: DataFrame, max_iter: int = 50, reg: float = 0.01):
     """A fitted Spark ML pipeline (channel indicators, assembler, scaler, logistic regression).
 
-    The optimiser passes over the training rows once per iteration, so they
-    are cached (memory, spilling to disk) for the fit and released after it.
+    The training rows are stored first, so that the passes over them don't repeat the work behind them.
     """
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="channel", outputCol="channel_number", handleInvalid="keep"),
@@ -112,11 +111,7 @@ def fit_risk_model(training: DataFrame, max_iter: int = 50, reg: float = 0.01):
         VectorAssembler(inputCols=[*RISK_FEATURES, "channel_is"], outputCol="raw_features", handleInvalid="keep"),
         StandardScaler(inputCol="raw_features", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg)])
-    cached = training.select("label", "channel", *RISK_FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return pipeline.fit(cached)
-    finally:
-        cached.unpersist()
+    return pipeline.fit(cut_lineage(training.select("label", "channel", *RISK_FEATURES)))
 
 
 def score(model, rows: DataFrame) -> DataFrame:
