@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC wall-clock (all stored times are zone-less
@@ -67,6 +71,39 @@ def ensure_checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+_open_scopes: list[list[str]] = []
+
+
+def intermediate_folder(spark: SparkSession, name: str) -> str:
+    """The path of a new folder below the checkpoint root, for data that a job stores on its way to a result."""
+    path = f"{ensure_checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+    for made in _open_scopes:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def intermediates_removed(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, what jobs stored on their way to results within it.
+
+    Results are read lazily from such data, so write them before the block ends.  Nothing made before
+    the block or by another process is touched.  If the block fails, its data stays for inspection.
+
+        with intermediates_removed(spark):
+            corpus_pipeline.run(spark, base).write.parquet(target)
+    """
+    made: list[str] = []
+    _open_scopes.append(made)
+    try:
+        yield
+    finally:
+        _open_scopes[:] = [scope for scope in _open_scopes if scope is not made]
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    for folder in made:
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(conf).delete(path, True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` under the checkpoint folder and continue from the stored copy.
 
