@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import string
-import uuid
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, BooleanType, DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType)
 
-from lodgeflow.session import ensure_checkpoint_root
+from lodgeflow.session import intermediate_folder
 
 TYPES = {"long": (LongType(), pa.int64()), "int": (IntegerType(), pa.int32()), "double": (DoubleType(), pa.float64()),
          "string": (StringType(), pa.string()), "boolean": (BooleanType(), pa.bool_()),
@@ -36,10 +35,11 @@ def free_name(base: str, taken: list[str]) -> str:
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet in the shared checkpoint folder and read it back.
 
-    The copy outlives lost executors and cuts the plan that made it.
+    The copy outlives lost executors, cuts the plan that made it and has a known size, by which
+    the planner decides whether to broadcast it.
     """
     spark = df.sparkSession
-    path = f"{ensure_checkpoint_root(spark)}/tables/{name}-{uuid.uuid4().hex}"
+    path = intermediate_folder(spark, f"tables/{name}")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

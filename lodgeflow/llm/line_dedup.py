@@ -1,10 +1,10 @@
 """Removing lines that many documents share.
 
-What is known about lines lies in levelled runs, each a stored table sorted by line hash: how many
-documents hold a line, and the largest id among them.  A new batch of documents is merged against
-the runs, sorted by the same hash: lines already known to be common, with a larger id on record,
-need no further entry and are anti-joined away; the rest become a run of their own.  When a level has
-filled up, its runs are merged into one run of the next level.
+What is known about lines lies in levelled runs sorted by line hash: how many documents hold a line, and
+the largest id among them.  A new batch of documents is compared with the merged runs: lines already
+known to be common, with a larger id on record, need no further entry and are anti-joined away; the rest
+become a run of their own.  When a level has filled up, its runs are merged into one run of the next
+level.  All runs lie in one table with the same buckets, so merging them shuffles nothing.
 
 A line's key ignores case of A-Z and white space at both ends.
 """
@@ -12,15 +12,16 @@ A line's key ignores case of A-Z and white space at both ends.
 from __future__ import annotations
 
 import struct
-from functools import reduce
+import uuid
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeflow.llm.common import free_name, stored
+from lodgeflow.session import intermediate_folder
 
 LEAST_CHARS = 40
 LEAST_DOCS = 5
@@ -60,28 +61,37 @@ def document_lines(docs: DataFrame, id_col: str, text_col: str, least_chars: int
 
 
 class LineRuns:
-    """Levels of stored runs (``hi``, ``lo``, ``n_docs``, ``last_id``), each sorted by key."""
+    """Levels of runs (``hi``, ``lo``, ``n_docs``, ``last_id``), by number.
 
-    def __init__(self, least_docs: int = LEAST_DOCS, runs_per_level: int = RUNS_PER_LEVEL):
-        self.least_docs, self.runs_per_level = least_docs, runs_per_level
-        self.levels: list[list[DataFrame]] = []
+    Their table has a partition for each run, and in it one bucket per shuffle partition, sorted by key.
+    """
+
+    def __init__(self, spark: SparkSession, least_docs: int = LEAST_DOCS, runs_per_level: int = RUNS_PER_LEVEL):
+        self.spark, self.least_docs, self.runs_per_level = spark, least_docs, runs_per_level
+        self.levels: list[list[int]] = []
+        self.n_runs, self.buckets = 0, int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.table, self.folder = f"line_runs_{uuid.uuid4().hex}", intermediate_folder(spark, "tables/line-runs")
 
-    def _merged(self, runs: list[DataFrame]) -> DataFrame:
-        return reduce(DataFrame.unionByName, runs).groupBy(*KEY).agg(F.sum("n_docs").alias("n_docs"),
-                                                                     F.max("last_id").alias("last_id"))
+    def merged(self, runs: list[int]) -> DataFrame:
+        """One row per line of these runs."""
+        return self.spark.table(self.table).filter(F.col("run").isin(runs)).groupBy(*KEY).agg(
+            F.sum("n_docs").alias("n_docs"), F.max("last_id").alias("last_id"))
 
     def _put(self, level: int, run: DataFrame) -> None:
         while len(self.levels) <= level:
             self.levels.append([])
-        self.levels[level].append(stored(run.repartition(*KEY).sortWithinPartitions(*KEY), f"line-run-{level}"))
+        (run.withColumn("run", F.lit(self.n_runs)).write.mode("append").partitionBy("run")
+         .bucketBy(self.buckets, *KEY).sortBy(*KEY).option("path", self.folder).saveAsTable(self.table))
+        self.levels[level].append(self.n_runs)
+        self.n_runs += 1
         if len(self.levels[level]) >= self.runs_per_level:
             runs, self.levels[level] = self.levels[level], []
-            self._put(level + 1, self._merged(runs))
+            self._put(level + 1, self.merged(runs))
 
     def common(self) -> DataFrame | None:
         """Lines of at least ``least_docs`` documents, or None before the first batch."""
         runs = [run for level in self.levels for run in level]
-        return self._merged(runs).filter(F.col("n_docs") >= self.least_docs) if runs else None
+        return self.merged(runs).filter(F.col("n_docs") >= self.least_docs) if runs else None
 
     def add(self, lines: DataFrame) -> None:
         """Take in the lines (``id``, ``hi``, ``lo``) of documents that no earlier batch had."""
@@ -93,6 +103,12 @@ class LineRuns:
                            "left_anti")
         self._put(0, own)
 
+    def close(self) -> DataFrame:
+        """The common lines, as stored; the runs leave the catalog."""
+        common = stored(self.common(), "common-lines")
+        self.spark.sql(f"DROP TABLE {self.table}")
+        return common
+
 
 def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_chars: int = LEAST_CHARS,
                 least_docs: int = LEAST_DOCS, batches: int = BATCHES,
@@ -104,16 +120,17 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     joined by ``\\n``.  A null or empty text is one empty line.  Ids must not repeat.  Columns of ``docs``
     named like the two counts are replaced.
     """
-    runs = LineRuns(least_docs, runs_per_level)
+    runs = LineRuns(docs.sparkSession, least_docs, runs_per_level)
+    lines = stored(document_lines(docs, id_col, text_col, least_chars), "document-lines")
     for k in range(batches):
-        part = docs.filter(F.pmod(F.xxhash64(id_col), F.lit(batches)) == k)
-        runs.add(document_lines(part, id_col, text_col, least_chars))
-    surplus = document_lines(docs, id_col, text_col, least_chars).join(runs.common(), KEY).filter("id <> last_id")
+        runs.add(lines.filter(F.pmod(F.xxhash64("id"), F.lit(batches)) == k))
+    surplus = lines.join(runs.close(), KEY).filter("id <> last_id")
     counts = ["n_lines", "n_dropped"]
     names = [c for c in docs.columns if c.lower() not in counts]
     match, drops = free_name("drop_for", names), free_name("drops", names)
     # a group holds lines of one document
-    per_doc = surplus.groupBy(F.col("id").alias(match)).agg(F.collect_list(F.struct(*KEY)).alias(drops))
+    per_doc = stored(surplus.groupBy(F.col("id").alias(match)).agg(F.collect_list(F.struct(*KEY)).alias(drops)),
+                     "surplus-lines")
     joined = docs.select(*names).join(per_doc, F.col(id_col) == F.col(match), "left") \
         .select(*names, F.col(drops)["hi"].alias("hi"), F.col(drops)["lo"].alias("lo"))
     at = names.index(text_col)

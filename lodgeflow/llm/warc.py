@@ -23,7 +23,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgeflow.session import ensure_checkpoint_root
+from lodgeflow.llm.common import stored
+from lodgeflow.session import intermediate_folder
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 INDEX_COLUMNS = "page_id long, file string, offset long, length long, url string, payload_digest string"
@@ -94,11 +95,13 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     folder = f"{folder.rstrip('/')}/archives-{uuid.uuid4().hex}"
     rows = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"),
                         F.coalesce(F.col(payload_col), F.lit("")).alias("payload"))
-    # short payloads get a key of their own, so that they find no partner
-    rows = rows.withColumn("same", F.when(F.octet_length("payload") >= least_revisit_bytes, F.sha1("payload"))
-                           .otherwise(F.concat(F.lit("page "), F.col("page_id"))))
-    keepers = rows.groupBy("same").agg(F.max("page_id").alias("kept_id"))
-    named = rows.join(keepers, "same").select("page_id", "url", "payload", "kept_id")
+    # short payloads get no digest, so that they find no partner
+    digest = F.when(F.octet_length("payload") >= least_revisit_bytes, F.unhex(F.sha1("payload")))
+    digests = rows.select("page_id", digest.alias("same")).filter("same is not null")
+    repeated = digests.groupBy("same").agg(F.max("page_id").alias("kept_id"), F.count("*").alias("n")).filter("n > 1")
+    # stored, so that its size is known: while that is small, the payloads are joined where they lie
+    repeated = stored(repeated.select("same", "kept_id"), "repeated-payloads")
+    named = rows.withColumn("same", digest).join(repeated, "same", "left").select("page_id", "url", "payload", "kept_id")
 
     def run(batches):
         system, root = open_folder(folder)
@@ -181,4 +184,4 @@ def read_records(selected: DataFrame, with_payload: bool = True) -> DataFrame:
 
 
 def archive_folder(spark) -> str:
-    return f"{ensure_checkpoint_root(spark)}/warc"
+    return intermediate_folder(spark, "warc")

@@ -34,11 +34,15 @@ def test_kept_lines_match_brute_force(spark, batches, runs_per_level):
 
 
 def test_full_levels_are_merged_and_known_lines_left_out(spark):
-    runs = line_dedup.LineRuns(least_docs=2, runs_per_level=2)
+    runs = line_dedup.LineRuns(spark, least_docs=2, runs_per_level=2)
     for first in (10, 20, 30, 0):
         runs.add(spark.createDataFrame([(first + k, 1, 1) for k in range(3)] + [(first, 2, first)], "id long, hi long, lo long"))
     assert [len(level) for level in runs.levels] == [0, 0, 1]
     assert [tuple(r) for r in runs.common().collect()] == [(1, 1, 9, 32)]  # the last batch's ids were smaller: not added
+    runs.add(spark.createDataFrame([(40, 3, 3)], "id long, hi long, lo long"))
+    assert "Exchange" not in runs.merged([0, 1, runs.n_runs - 1])._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, runs.merged([0, 1]).collect())) == [(1, 1, 6, 22), (2, 10, 1, 10), (2, 20, 1, 20)]
+    assert [tuple(r) for r in runs.close().collect()] == [(1, 1, 9, 32)]
 
 
 def test_empty_table(spark):
