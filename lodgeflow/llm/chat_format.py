@@ -5,7 +5,8 @@ goes behind its first character (one more where there are some already), so the
 can't be forged and the original comes back exactly.  The loss mask covers assistant texts.
 
 Formatting is columnar: per batch, the lengths of all segments give the offsets of the output,
-and headers and contents are scattered into one buffer allocated for the whole batch.
+and headers and contents are scattered into one buffer allocated for the whole batch, a slice at a
+time, so that the indices of a very long text never take much more room than the text.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ ESCAPE, UNESCAPE = rf"([\[<])(\\*){CONTROL}", rf"([\[<])\\(\\*){CONTROL}"
 ESCAPED = re.compile(UNESCAPE)
 TURN = re.compile(r"\[TURN\](.*?)\n(.*?)\[/TURN\]\n", re.DOTALL)
 LEARNT_ROLE = "assistant"
+# Bytes scattered at a time.
+SLICE_BYTES = 1 << 20
 
 SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 SCHEMA = "part long, n_turns long, formatted string, loss array<struct<start:long,end:long>>"
@@ -71,9 +74,14 @@ def assemble(columns: list[pa.Array | str]) -> tuple[np.ndarray, np.ndarray]:
     out = np.empty(starts[-1], np.uint8)
     to = starts[:-1].reshape(lengths.shape)
     for k, (source, first) in enumerate(zip(sources, firsts, strict=True)):
-        size = lengths[:, k]
-        within = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
-        out[np.repeat(to[:, k], size) + within] = source[np.repeat(first, size) + within]
+        ends = np.cumsum(lengths[:, k])
+        begins = ends - lengths[:, k]
+        for low in range(0, int(ends[-1]), SLICE_BYTES):
+            high = min(low + SLICE_BYTES, int(ends[-1]))
+            own = slice(np.searchsorted(ends, low, "right"), np.searchsorted(begins, high, "left"))
+            share = np.minimum(ends[own], high) - np.maximum(begins[own], low)
+            at = np.arange(low, high)
+            out[at + np.repeat((to[:, k] - begins)[own], share)] = source[at + np.repeat((first - begins)[own], share)]
     return out, starts
 
 

@@ -22,6 +22,16 @@ def test_escaping_is_reversible_and_leaves_no_marks(text):
     assert not any(m in escaped for m in ("[TURN]", "[/TURN]", "</s>", "<s>", "[INST]", "<|im_end|>"))
 
 
+@pytest.mark.parametrize("slice_bytes", [1, 3, 7, 1 << 20])
+def test_segments_lie_in_order_whatever_the_slices(monkeypatch, slice_bytes):
+    monkeypatch.setattr(chat_format, "SLICE_BYTES", slice_bytes)
+    left, right = ["", "ab", "", "é" * 9, "c", ""], ["x", "", "", "yz", "w" * 8, ""]
+    data, starts = chat_format.assemble([pa.array(["cut off", *left])[1:], "--", pa.array(right)])
+    segments = [part.encode() for a, b in zip(left, right, strict=True) for part in (a, "--", b)]
+    assert data.tobytes() == b"".join(segments)
+    assert [data[a:b].tobytes() for a, b in zip(starts, starts[1:])] == segments
+
+
 @pytest.mark.parametrize("batch_rows", [10_000, 2])
 def test_conversations_read_back(spark, batch_rows):
     frame = spark.createDataFrame([(*r, 1) for r in ROWS], "conv_id long, turn int, role string, text string, part int")
