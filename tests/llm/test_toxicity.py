@@ -1,5 +1,9 @@
+from itertools import groupby, product
+
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from lodgeflow.llm import deobfuscation, toxicity
 from tests.llm.rows import docs, odd_texts, prose
@@ -33,6 +37,36 @@ def test_disguised_words_are_restored(spark, taught):
     assert [DISGUISED[r["doc_id"]] for r in rows if not r["predicted"]] == []
 
 
+def every_reading(word, costs):
+    """All texts that ``word`` may stand for, each with its cost; for letters, digits, dots and spaces."""
+    d, choices = deobfuscation, []
+    for char, same in groupby(word):
+        held = len(list(same))
+        for nth in range(1, held + 1):
+            if char.isalpha():
+                kept = (char, d.KEEP_MORE if nth > 2 else 0)
+                dropped = ("", d.DROP_DOUBLE if held == 2 else d.DROP_MORE)
+                choices.append([kept] if nth == 1 else [kept, dropped])
+            elif char.isdigit():
+                choices.append([*((c, d.AS_LETTER) for c in d.LOOKALIKES[char]), ("", d.AS_NO_LETTER), (" ", d.AS_NO_LETTER)])
+            else:
+                choices.append([("", 0 if char == " " else d.AS_NOTHING), (" ", d.AS_BREAK)])
+    for path in product(*choices):
+        text = "".join(c for c, _ in path)
+        codes = [0, 0, *(ord(c) - 96 if "a" <= c <= "z" else 0 for c in text), 0]
+        yield sum(price for _, price in path) + sum(costs[a][b][c] for a, b, c in zip(codes, codes[1:], codes[2:])), text
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.text("abé01. ", min_size=1, max_size=6), st.integers(0, 9))
+def test_the_restored_word_is_the_cheapest_of_all_readings(word, seed):
+    costs = np.random.default_rng(seed).gamma(2, 3, (deobfuscation.SYMBOLS,) * 3).tolist()
+    cost = {}
+    for price, text in every_reading(word, costs):
+        cost[text] = min(price, cost.get(text, price))
+    assert cost[deobfuscation.restore(word, costs)] == pytest.approx(min(cost.values()))
+
+
 def test_signs_at_the_edges_may_be_letters(spark):
     # Made-up slurs that begin or end with letters for which signs can stand.
     costs = deobfuscation.character_model(docs(spark, [f"cravilos velgross {prose(30, k)}" for k in range(50)]))
