@@ -1,12 +1,14 @@
 """Text jobs over the stored tables, and the pipeline stage by stage."""
 
-import os
+import hashlib
 
 import pytest
 
 import corpus_pipeline
 from lodgeflow.llm import queries
 from lodgeflow.llm.common import stored
+from lodgeflow.session import intermediates_removed
+from tests.llm.test_line_dedup import expected
 
 JOBS = [queries.document_languages, queries.contaminated_documents, queries.archived_pages, queries.packed_documents,
         queries.near_duplicate_documents, queries.document_token_counts, queries.document_toxicity,
@@ -20,6 +22,14 @@ def test_jobs_cover_every_row(spark, sf_small, job):
     assert result.select(key).distinct().count() == queries.read_table(spark, sf_small, table).count()
 
 
+def test_digests_of_kept_lines_match_brute_force(spark, sf_small):
+    texts = dict(sorted(map(tuple, queries.read_table(spark, sf_small, "documents").select("doc_id", "text").collect())))
+    kept = [hashlib.sha256(t.encode()).hexdigest() for t in expected(list(texts.values()), 5)]
+    with intermediates_removed(spark):
+        rows = queries.documents_without_shared_lines(spark, sf_small).collect()
+    assert {r["doc_id"]: r["kept_sha256"] for r in rows} == dict(zip(texts, kept, strict=True))
+
+
 def test_stages_keep_the_columns(spark, sf_small):
     docs = queries.read_table(spark, sf_small, "documents")
     columns, counts = docs.columns, [docs.count()]
