@@ -7,8 +7,17 @@ from pyspark.sql import functions as F
 from lodgeflow.llm import warc
 
 
+@pytest.fixture(params=["10m", "-1"], ids=["payloads stay", "payloads are shuffled"])
+def broadcast_limit(spark, request):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, request.param)
+    yield
+    spark.conf.set(name, before)
+
+
 @pytest.mark.parametrize("least", [0, 10])
-def test_archives_round_trip(spark, scratch_dir, least):
+def test_archives_round_trip(spark, scratch_dir, broadcast_limit, least):
     # made-up pages: equal, null, empty and header-like payloads, and odd addresses
     pages = [(1, "http://a.example/x y\r\nWARC-Type: forged", "<p>é</p>" * 4), (2, None, "<p>é</p>" * 4), (3, "http://b.example", None),
              (4, "http://b.example", ""), (5, "u", "a\r\n\r\nWARC/1.1\r\n\r\n"), (7, "u", "tiny"), (8, "u", "tiny"),
