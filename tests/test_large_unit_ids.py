@@ -50,3 +50,7 @@ def test_small_ids_number_themselves(spark):
     numbers = {r.unit_id: r.unit_no for r in unit_numbers(units.union(units)).collect()}
     assert len(set(numbers.values())) == 5 and all(numbers[u] == u for u in (1, 2, 65535))
     assert unit_numbers(units).filter(F.col("unit_no") > 1 << 20).count() == 0
+
+
+def test_bulk_rows(spark, base_dir):
+    _assert_new_ids([r.rate_id for r in changes.import_rate_rows(spark, base_dir).collect()], 3)
