@@ -54,3 +54,9 @@ def test_small_ids_number_themselves(spark):
 
 def test_bulk_rows(spark, base_dir):
     _assert_new_ids([r.rate_id for r in changes.import_rate_rows(spark, base_dir).collect()], 3)
+
+
+def test_audit_rows_name_the_new_rates(spark, base_dir):
+    ids = {str(r.rate_id) for r in changes.import_rate_rows(spark, base_dir).collect()}
+    log = changes.audit_append(spark, base_dir)
+    assert log.count() == 4 and {r.entity_id for r in log.collect()} == ids
