@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lodgeflow.operators.rate_changes import unit_numbers
 from lodgeflow.plans import changes
+from lodgeflow.streaming import changes as stream_changes
 from tests import rows
 from tests.test_changes import ACTORS_SCHEMA, RANGE_SCHEMA, T
 
@@ -60,3 +61,11 @@ def test_audit_rows_name_the_new_rates(spark, base_dir):
     ids = {str(r.rate_id) for r in changes.import_rate_rows(spark, base_dir).collect()}
     log = changes.audit_append(spark, base_dir)
     assert log.count() == 4 and {r.entity_id for r in log.collect()} == ids
+
+
+def test_landing_sheets(spark, base_dir, tmp_path):
+    (tmp_path / "s.csv").write_text("date,rate\n2026-05-01,80\n2026-05-02,90\n")
+    lines = stream_changes.stream_sheet_files(spark, base_dir, str(tmp_path))
+    assert {(r.unit_id, r.status) for r in lines.collect()} == {(u, "ok") for u in UNITS} and lines.count() == 6
+    audited = stream_changes.stream_sheet_changes(spark, base_dir, str(tmp_path))
+    _assert_new_ids([int(r.entity_id) for r in audited.collect()], 6)
