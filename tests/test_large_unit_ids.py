@@ -69,3 +69,10 @@ def test_landing_sheets(spark, base_dir, tmp_path):
     assert {(r.unit_id, r.status) for r in lines.collect()} == {(u, "ok") for u in UNITS} and lines.count() == 6
     audited = stream_changes.stream_sheet_changes(spark, base_dir, str(tmp_path))
     _assert_new_ids([int(r.entity_id) for r in audited.collect()], 6)
+
+
+def test_streamed_rows(spark, base_dir):
+    got = stream_changes.stream_rate_rows_upsert(spark, base_dir)
+    assert sorted(got.collect()) == sorted(changes.import_rate_rows(spark, base_dir).drop("rate_id").collect())
+    audit = stream_changes.stream_changes(spark, "stream_rate_rows_upsert", base_dir)
+    _assert_new_ids([int(r.entity_id) for r in audit.collect()], 3)
