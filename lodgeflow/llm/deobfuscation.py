@@ -116,6 +116,9 @@ class Readings(dict):
         self.others: dict[str, set[str]] = {}
 
     def __missing__(self, word: str) -> tuple[str, ...]:
+        if word.isalpha() and not DOUBLED.search(word):
+            self[word] = found = (word,)
+            return found
         core, *wider = trimmed(word)
         if not any(map(str.isalpha, core)):
             core, wider = "", []

@@ -142,9 +142,13 @@ def score_toxicity(docs: DataFrame, learnt: dict[str, float], costs: np.ndarray,
     def start():
         readings, none = Readings(costs), learnt.get("", 0.0)
         weights: dict[str, tuple[float, list[str]]] = {}
+        # most words neither are a sign nor begin like one
+        starts, nothing = {s[:BEGINNINGS[0]] for s in learnt if s[-1:] == "*"}, (0.0, [])
 
         def weight(word: str) -> tuple[float, list[str]]:
             """The chance by the word alone, and its beginnings that count once another word shares them."""
+            if word[:BEGINNINGS[0]] not in starts and word not in learnt:
+                return nothing
             if word not in weights:
                 if len(weights) > 500_000:
                     weights.clear()
@@ -157,8 +161,13 @@ def score_toxicity(docs: DataFrame, learnt: dict[str, float], costs: np.ndarray,
             """Whether a written word has any reading that counts; few words do."""
 
             def __missing__(self, word: str) -> bool:
-                further = readings[word] + tuple(readings.others.get(word, ()))
-                self[word] = found = any(any(weight(reading)) for reading in further)
+                found = False
+                for reading in readings[word] + tuple(readings.others.get(word, ())):
+                    chance, beginnings = weight(reading)
+                    if chance or beginnings:
+                        found = True
+                        break
+                self[word] = found
                 return found
 
         telling = Telling()

@@ -114,3 +114,13 @@ def test_families_of_words_and_rarer_slurs_are_learnt(spark):
     asked = {"brontifexa brontifexek": 1, "brontifexa": 0, "zwackel": 1, "": 0}
     rows = toxicity.score_toxicity(docs(spark, [f"{prose(30, 7)} {x} {prose(30, 8)}" for x in asked]), learnt, costs)
     assert [r["predicted"] for r in rows.orderBy("doc_id").collect()] == list(asked.values())
+
+
+def test_plain_words_are_read_without_trimming(monkeypatch):
+    import numpy as np
+
+    from lodgeflow.llm import deobfuscation
+
+    monkeypatch.setattr(deobfuscation, "trimmed", None)
+    readings = deobfuscation.Readings(np.zeros((deobfuscation.SYMBOLS,) * 3))
+    assert readings["plain"] == ("plain",) and not readings.others
