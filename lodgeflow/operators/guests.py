@@ -1,8 +1,9 @@
 """Which registration cards belong to one guest.
 
 Cards are linked through what they share, never pair by pair: every card links to the first card with the same name and
-contact, and every name to the first name of a group in which any two are at most two edits apart.  So the work grows with
-the number of cards, however many of them share an address, a phone number or a birth date.
+contact.  Similar names of one birth date are found by a part that two edits leave whole.  Where very many names share a
+date, every name links instead to the first name of a group in which any two are at most two edits apart.  So the work grows
+with the number of cards, however many of them share an address, a phone number or a birth date.
 """
 
 from __future__ import annotations
@@ -13,6 +14,42 @@ from pyspark.sql import functions as F
 from lodgeflow.functions.text import blank_to_null, folded, guest_key
 from lodgeflow.operators.components import connected_components
 
+# Of birth dates with more names than this, names are not compared with each other but linked through patterns.
+MOST_COMPARED = 2000
+
+
+def name_parts(name: Column) -> Column:
+    """Keys under which a name is ``kept``, and those under which names of its length or shorter are sought.
+
+    A name is kept by each of its three thirds.  Two edits leave one third of the shorter of two names whole, moved
+    by no more than the edits before it, and by the difference in length less those behind it.
+    """
+    size = F.length(name)
+
+    def part(length: Column, third: int, moved: int, kept: bool) -> Column:
+        start, end = (F.floor(length * k / 3).cast("int") for k in (third, third + 1))
+        inside = (start + moved >= 0) & (end + moved <= size) & (length > 2)
+        key = F.concat_ws("\x01", length, F.lit(third), name.substr(start + moved + 1, end - start))
+        return F.when(inside, F.struct(key.alias("key"), F.lit(kept).alias("kept")))
+
+    sought = [part(size - shorter, third, moved, False) for shorter in range(3) for third in range(3)
+              for moved in range(-2, 3) if abs(moved) <= third and abs(shorter - moved) <= 2 - third]
+    return F.array_compact(F.array(*[part(size, third, 0, True) for third in range(3)], *sought))
+
+
+def similar_names(people: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` between all names of one birth date that are at most two edits apart."""
+    n_tasks = int(people.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = people.repartition(n_tasks, "birth_date").select("birth_date", F.struct("card_id", "name").alias("card"),
+                                                    F.explode(name_parts(F.col("name"))).alias("part"))
+    # a date's names lie in one task, and no group holds more than they are
+    kept, sought = (F.collect_list(F.when(c, F.col("card"))) for c in (F.col("part.kept"), ~F.col("part.kept")))
+    groups = parts.groupBy("birth_date", "part.key").agg(kept.alias("kept"), sought.alias("sought"))
+    return groups.filter("size(kept) > 0 AND size(sought) > 1").select(F.explode("kept").alias("x"), "sought") \
+        .select("x", F.explode("sought").alias("y")) \
+        .filter("x.card_id <> y.card_id AND levenshtein(x.name, y.name, 2) >= 0") \
+        .select(F.col("x.card_id").alias("a"), F.col("y.card_id").alias("b"))
+
 
 def two_gap_patterns(name: Column) -> Column:
     """The name with two gaps, each put between two characters or in place of one, in every way.
@@ -44,7 +81,7 @@ def links_to_first(rows: DataFrame, shared: list[str], id_col: str = "card_id")
     return rows.join(firsts, shared).filter(F.col(id_col) != F.col("b")).select(F.col(id_col).alias("a"), "b")
 
 
-def guest_identities(cards: DataFrame) -> DataFrame:
+def guest_identities(cards: DataFrame, most_compared: int = MOST_COMPARED) -> DataFrame:
     """Per card: ``card_id`` and ``guest_id``, the least card id of the same guest.
 
     Cards link when their names are equal and they share an e-mail or a phone number, or when they share the birth date
@@ -58,13 +95,15 @@ def guest_identities(cards: DataFrame) -> DataFrame:
         .union(links_to_first(named, ["name", "birth_date"]))
     # one row per name and birth date; names alone on their date need no comparing
     people = named.dropna(subset=["birth_date"]).groupBy("birth_date", "name").agg(F.min("card_id").alias("card_id"))
-    shared_dates = people.groupBy("birth_date").agg(F.count("*").alias("n")).filter("n > 1").select("birth_date")
+    shared_dates = people.groupBy("birth_date").agg(F.count("*").alias("n")).filter("n > 1")
+    people = people.join(shared_dates, "birth_date")
+    compared = similar_names(people.filter(F.col("n") <= most_compared))
     # each name gives hundreds of rows, so the few names are dealt out to all tasks first
     n_tasks = int(cards.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    patterns = people.join(shared_dates, "birth_date").repartition(n_tasks, "card_id").select(
+    patterns = people.filter(F.col("n") > most_compared).repartition(n_tasks, "card_id").select(
         "card_id", "birth_date", F.explode(two_gap_patterns(F.col("name"))).alias("pattern"))
     similar = patterns.groupBy("birth_date", "pattern").agg(F.collect_set("card_id").alias("cards")).filter("size(cards) > 1") \
         .select(F.explode("cards").alias("a"), F.array_min("cards").alias("b")).filter("a <> b")
-    roots = connected_components(links.union(similar))
+    roots = connected_components(links.union(compared).union(similar))
     return cards.select("card_id").join(roots.withColumnRenamed("node", "card_id"), "card_id", "left") \
         .select("card_id", F.coalesce("root", "card_id").alias("guest_id"))

@@ -114,3 +114,22 @@ def test_planted_rates_are_found(spark):
     planted = [(50, 1, dt.date(2026, 6, 1), Decimal("1010.00"), "x", rows.TS), (51, 1, dt.date(2026, 6, 8), Decimal(0), "x", rows.TS)]
     got = rate_checks.unusual_rates(spark.createDataFrame(usual + few + planted, rows.RATES_SCHEMA)).collect()
     assert sorted((r["rate_id"], r["usual_rate"], r["spread"]) for r in got) == [(50, Decimal(101), Decimal(1)), (51, Decimal(101), Decimal(1))]
+
+
+def test_compared_names_are_those_within_two_edits(spark):
+    draw = random.Random(5)
+    names = sorted({"".join(draw.choices("abü ", k=draw.randint(3, 9))) for _ in range(250)})
+    people = spark.createDataFrame([(k, n, dt.date(1980, 1, 1)) for k, n in enumerate(names)],
+                                   "card_id long, name string, birth_date date")
+    found = {frozenset((r.a, r.b)) for r in guests.similar_names(people).collect()}
+    assert found == {frozenset((i, j)) for i, a in enumerate(names) for j, b in enumerate(names[:i]) if edits(a, b) <= 2}
+    # a few keys a name, where patterns take hundreds
+    assert people.filter(F.size(guests.name_parts(F.col("name"))) > 15).count() == 0
+
+
+def test_crowded_birth_dates_give_the_same_guests(spark):
+    draw = random.Random(6)  # made-up cards
+    cards = spark.createDataFrame([(k, "".join(draw.choices("abc", k=4)), "".join(draw.choices("xyz", k=5)), None, None,
+                                    dt.date(1980, 1, 1 + k % 3)) for k in range(150)], CARDS)
+    one, other = (sorted(guests.guest_identities(cards, most).collect()) for most in (0, 2000))
+    assert one == other and len({r.guest_id for r in one}) < 150
